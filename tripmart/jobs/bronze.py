@@ -79,9 +79,8 @@ def publish_staging_views_job(spark: SparkSession, folder: str) -> DataFrame:
     db = new_database(spark, "staging", work)
     table = f"{db}.bronze_yellow_taxi"
     bronze.create_bronze_table(spark, table, root)
-    bronze.register_partitions(
-        spark, table, [(r[0], r[1]) for r in spark.read.parquet(root).select("year", "month").distinct().collect()]
-    )
+    periods = bronze.read_bronze(spark, root).select("year", "month").distinct().collect()
+    bronze.register_partitions(spark, table, [(r[0], r[1]) for r in periods])
     zones = f"{db}.taxi_zones"
     Inputs(spark, folder).taxi_zones().write.format("parquet").saveAsTable(zones)
     publish_view(spark, None, db, "stg_yellow_trips", stage_trips_sql(table))
@@ -134,3 +133,92 @@ def schema_drift(spark: SparkSession, files: dict) -> DataFrame:
     for name, path in files.items():
         rows.extend(conform.schema_differences(name, spark.read.parquet(path).schema))
     return spark.createDataFrame(rows, conform.SCHEMA_DRIFT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over the raw tables as views.
+
+_DECODED_SQL = """
+SELECT event_id, any_value(event_time) AS event_time, any_value(bucket) AS bucket,
+       url_decode(replace(any_value(object_key), '+', ' ')) AS object_key, any_value(size_bytes) AS size_bytes
+FROM landing_events GROUP BY event_id
+"""
+
+_KEY_RE = "^landing/yellow_tripdata_([0-9]{4})-([0-9]{2})\\.parquet$"
+
+_DECIDED_SQL = f"""
+SELECT *, CASE WHEN NOT coalesce(regexp_matches(object_key, '{_KEY_RE}'), false) THEN 'skip_invalid_key'
+               WHEN size_bytes IS NULL THEN 'skip_head_object_failed'
+               WHEN size_bytes <= 0 THEN 'skip_empty_object'
+               ELSE 'admitted' END AS status
+FROM ({_DECODED_SQL}) d
+"""
+
+ADMIT_LANDING_KEYS_SQL = f"""
+SELECT event_id, object_key, status,
+       CASE WHEN status = 'admitted' THEN regexp_extract(object_key, '{_KEY_RE}', 1) END AS year,
+       CASE WHEN status = 'admitted' THEN regexp_extract(object_key, '{_KEY_RE}', 2) END AS month,
+       CASE WHEN status = 'admitted' THEN 'bronze/yellow_taxi/year=' || regexp_extract(object_key, '{_KEY_RE}', 1)
+            || '/month=' || regexp_extract(object_key, '{_KEY_RE}', 2) || '/'
+            || regexp_extract(object_key, '[^/]*$') END AS dest_key
+FROM ({_DECIDED_SQL}) x
+"""
+
+ADMISSION_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS arrival_month, status,
+       count(DISTINCT event_id) AS events, count(DISTINCT (bucket, object_key)) AS objects
+FROM ({_DECIDED_SQL}) x GROUP BY 1, 2
+"""
+
+_DATA_COLUMNS = [
+    "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "airport_fee",
+]
+
+ALL_NULL_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT year, month, '{c}' AS column_name FROM trip_records GROUP BY year, month HAVING count({c}) = 0"
+    for c in _DATA_COLUMNS
+)
+
+PARTITION_ROW_COUNTS_SQL = "SELECT year, month, count(*) AS rows FROM trip_records GROUP BY year, month"
+
+READ_BRONZE_TYPED_SQL = f"SELECT {', '.join(_DATA_COLUMNS)}, year, month FROM trip_records"
+
+REQUIRE_BRONZE_PARTITIONS_SQL = """
+SELECT count(*) AS partitions, count(*) > 0 AS passed FROM (SELECT DISTINCT year, month FROM trip_records) p
+"""
+
+REGISTER_PARTITIONS_SQL = """
+SELECT year, month, count(*) AS rows FROM trip_records
+WHERE year = '2024' AND month IN ('01', '02', '03', '04') GROUP BY year, month
+"""
+
+PUBLISH_STAGING_VIEWS_SQL = """
+SELECT 'stg_yellow_trips' AS view_name, count(*) AS rows FROM trip_records
+UNION ALL SELECT 'stg_taxi_zones', count(*) FROM taxi_zones
+"""
+
+_NON_WHOLE = "({c} IS NOT NULL AND (isnan({c}) OR isinf({c}) OR {c} <> floor({c})))"
+
+NON_INTEGRAL_COUNTS_SQL = f"""
+SELECT 'VendorID' AS column_name, 'int' AS bronze_type, count(VendorID) AS non_null, 0 AS non_integral FROM drifted_trips
+UNION ALL SELECT 'passenger_count', 'bigint', count(passenger_count),
+  count(*) FILTER (WHERE {_NON_WHOLE.format(c="passenger_count")}) FROM drifted_trips
+UNION ALL SELECT 'RatecodeID', 'bigint', count(RatecodeID),
+  count(*) FILTER (WHERE {_NON_WHOLE.format(c="RatecodeID")}) FROM drifted_trips
+UNION ALL SELECT 'PULocationID', 'int', count(PULocationID), 0 FROM drifted_trips
+UNION ALL SELECT 'DOLocationID', 'int', count(DOLocationID), 0 FROM drifted_trips
+UNION ALL SELECT 'payment_type', 'bigint', count(payment_type), 0 FROM drifted_trips
+"""
+
+CONFORM_DRIFTED_MONTH_SQL = f"""
+SELECT CAST(VendorID AS INTEGER) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance, CAST(RatecodeID AS BIGINT) AS ratecodeid,
+       store_and_fwd_flag, CAST(PULocationID AS INTEGER) AS pulocationid, CAST(DOLocationID AS INTEGER) AS dolocationid,
+       payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, Airport_fee AS airport_fee, '2024' AS year, '07' AS month
+FROM drifted_trips
+WHERE NOT {_NON_WHOLE.format(c="passenger_count")} AND NOT {_NON_WHOLE.format(c="RatecodeID")}
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs.common import dims, fact, require_key, require_sum_matches
+from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key, require_sum_matches
 from tripmart.operators import marts
 from tripmart.operators.quality import DataTestError, accepted_values
 from tripmart.plans.fact import FactStore
@@ -171,3 +171,108 @@ def write_marts(spark: SparkSession, folder: str, database: str) -> DataFrame:
         back = save_table(tables[name], database, name)
         counts.append((name, back.count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; see tripmart.jobs.common.
+
+MONEY = "DECIMAL(28, 2)"
+
+BUILD_FACT_TRIPS_SQL = FACT_SQL
+DIM_ZONE_TABLE_SQL = DIM_ZONE_SQL
+DIM_VENDOR_SQL = "SELECT vendor_id, vendor_name FROM vendor_codes"
+DIM_PAYMENT_TYPE_SQL = "SELECT payment_type_id, payment_type_name FROM payment_codes"
+DIM_RATE_CODE_SQL = "SELECT rate_code_id, rate_code_name FROM rate_codes"
+
+DAILY_KPIS_SQL = f"""
+SELECT pickup_date AS trip_date, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS {MONEY})) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(fare_amount AS {MONEY})) AS DOUBLE) / count(fare_amount) AS avg_fare,
+       100.0 * count(*) FILTER (WHERE payment_type_id = 1) / count(*) AS pct_paid_by_card
+FROM ({FACT_SQL}) f GROUP BY pickup_date
+"""
+
+PICKUP_ZONE_MART_SQL = f"""
+SELECT z.zone_id, z.borough, z.zone_name, count(*) AS trips,
+       CAST(sum(CAST(f.total_amount AS {MONEY})) AS DOUBLE) AS revenue
+FROM ({FACT_SQL}) f JOIN ({DIM_ZONE_SQL}) z ON f.pickup_location_id = z.zone_id
+GROUP BY z.zone_id, z.borough, z.zone_name
+"""
+
+DROPOFF_ZONE_MART_SQL = PICKUP_ZONE_MART_SQL.replace("f.pickup_location_id", "f.dropoff_location_id")
+
+HOUR_OF_WEEK_MART_SQL = f"""
+SELECT pickup_hour, pickup_dow, count(*) AS trips FROM ({FACT_SQL}) f GROUP BY 1, 2
+"""
+
+KPI_PREVIEW_SQL = f"SELECT * FROM ({DAILY_KPIS_SQL}) d ORDER BY trip_date LIMIT 5"
+
+BOROUGH_DAILY_KPIS_SQL = f"""
+SELECT f.pickup_date AS trip_date, z.borough, count(*) AS trips,
+       CAST(sum(CAST(f.total_amount AS {MONEY})) AS DOUBLE) AS revenue
+FROM ({FACT_SQL}) f JOIN ({DIM_ZONE_SQL}) z ON f.pickup_location_id = z.zone_id
+GROUP BY 1, 2
+"""
+
+ZONE_HOUR_PROFILE_SQL = f"""
+SELECT pickup_location_id, pickup_dow, pickup_hour, count(*) AS trips FROM ({FACT_SQL}) f GROUP BY 1, 2, 3
+"""
+
+ZONE_FLOW_MATRIX_SQL = f"""
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS {MONEY})) AS DOUBLE) AS revenue,
+       avg(CAST(trip_duration_min AS DOUBLE)) AS avg_duration_min
+FROM ({FACT_SQL}) f GROUP BY 1, 2
+"""
+
+MONTHLY_KPIS_SQL = f"""
+SELECT d.year, d.month, count(*) AS trips,
+       CAST(sum(CAST(f.total_amount AS {MONEY})) AS DOUBLE) AS total_revenue,
+       CAST(sum(CAST(f.fare_amount AS {MONEY})) AS DOUBLE) / count(f.fare_amount) AS avg_fare,
+       100.0 * count(*) FILTER (WHERE f.payment_type_id = 1) / count(*) AS pct_paid_by_card
+FROM ({FACT_SQL}) f JOIN ({DIM_DATE_SQL}) d ON f.pickup_date = d.date_key
+GROUP BY 1, 2
+"""
+
+WEEKDAY_WEEKEND_KPIS_SQL = f"""
+SELECT d.is_weekend, count(DISTINCT f.pickup_date) AS days, count(*) AS trips,
+       count(*) / count(DISTINCT f.pickup_date) AS trips_per_day,
+       CAST(sum(CAST(f.total_amount AS {MONEY})) AS DOUBLE) / count(*) AS revenue_per_trip,
+       avg(CAST(f.trip_duration_min AS DOUBLE)) AS avg_duration_min
+FROM ({FACT_SQL}) f JOIN ({DIM_DATE_SQL}) d ON f.pickup_date = d.date_key
+GROUP BY 1
+"""
+
+TOP_PICKUP_ZONES_BY_BOROUGH_SQL = f"""
+SELECT borough, CAST(rnk AS INTEGER) AS rank, zone_id, zone_name, trips, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY borough ORDER BY revenue DESC, zone_id ASC) AS rnk
+  FROM ({PICKUP_ZONE_MART_SQL}) m) r
+WHERE rnk <= 5
+"""
+
+PAYMENT_MIX_DAILY_SQL = f"""
+SELECT t.trip_date, t.payment_type_id, p.payment_type_name, t.trips, t.revenue,
+       100.0 * t.trips / sum(t.trips) OVER (PARTITION BY t.trip_date) AS pct_of_day
+FROM (SELECT pickup_date AS trip_date, payment_type_id, count(*) AS trips,
+             CAST(sum(CAST(total_amount AS {MONEY})) AS DOUBLE) AS revenue
+      FROM ({FACT_SQL}) f GROUP BY 1, 2) t
+LEFT JOIN payment_codes p ON t.payment_type_id = p.payment_type_id
+"""
+
+REVENUE_BY_VENDOR_RATE_SQL = f"""
+SELECT f.vendor_id, f.rate_code_id, v.vendor_name, r.rate_code_name, count(*) AS trips,
+       CAST(sum(CAST(f.total_amount AS {MONEY})) AS DOUBLE) AS revenue,
+       CAST(sum(CAST(f.fare_amount AS {MONEY})) AS DOUBLE) / count(f.fare_amount) AS avg_fare
+FROM ({FACT_SQL}) f
+LEFT JOIN vendor_codes v ON f.vendor_id = v.vendor_id
+LEFT JOIN rate_codes r ON f.rate_code_id = r.rate_code_id
+GROUP BY 1, 2, 3, 4
+"""
+
+AIRPORT_FEE_KPIS_SQL = f"""
+SELECT pickup_date AS trip_date, count(*) AS trips, count(*) FILTER (WHERE airport_fee > 0) AS fee_trips,
+       coalesce(CAST(sum(CAST(airport_fee AS {MONEY})) FILTER (WHERE airport_fee > 0) AS DOUBLE), 0.0)
+         AS fee_total,
+       count(*) FILTER (WHERE airport_fee > 0) / count(*) AS fee_share
+FROM ({FACT_SQL}) f GROUP BY 1
+"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs.common import dims, fact, staged
+from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, STAGED_SQL, dims, fact, staged
 from tripmart.jobs.marts import mart_plans
 from tripmart.operators import quality
 from tripmart.operators.profiling import staging_not_null
@@ -187,3 +187,92 @@ def check_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     quality.raise_on_errors(report.collect())
     return report
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above; see tripmart.jobs.common.
+
+_SQL_TABLES = {
+    "stg_yellow_trips": STAGED_SQL,
+    "stg_taxi_zones": DIM_ZONE_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "dim_zone": DIM_ZONE_SQL,
+    "dim_vendor": "SELECT vendor_id, vendor_name FROM vendor_codes",
+    "dim_payment_type": "SELECT payment_type_id, payment_type_name FROM payment_codes",
+    "dim_rate_code": "SELECT rate_code_id, rate_code_name FROM rate_codes",
+    "fct_trips": FACT_SQL,
+}
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+    f"FROM ({_SQL_TABLES[t]}) x"
+    for t, c in NOT_NULL_TESTS
+)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    + (f"strftime({c}, '%Y-%m-%d')" if c == "date_key" else f"CAST({c} AS VARCHAR)")
+    + " AS value, "
+    f"count(*) AS occurrences FROM ({_SQL_TABLES[t]}) x WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for t, c in UNIQUE_TESTS
+)
+
+CHECK_ACCEPTED_PAYMENT_TYPES_SQL = """
+SELECT payment_type_id, count(*) AS occurrences FROM payment_codes
+WHERE payment_type_id IS NOT NULL AND payment_type_id NOT IN (0, 1, 2, 3, 4, 5, 6)
+GROUP BY payment_type_id
+"""
+
+CHECK_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT f.trip_key, '{c}' AS column_name, "
+    + ("strftime(f.pickup_date, '%Y-%m-%d')" if c == "pickup_date" else f"CAST(f.{c} AS VARCHAR)")
+    + f" AS value FROM ({FACT_SQL}) f WHERE f.{c} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM ({_SQL_TABLES[d]}) p WHERE p.{k} = f.{c})"
+    for c, (d, k) in RELATIONSHIPS.items()
+)
+
+RECONCILE_MART_COUNTS_SQL = f"""
+WITH fct AS (SELECT count(*) AS fct_count FROM ({FACT_SQL}) f),
+marts AS (
+  SELECT 'agg_daily_kpis' AS mart_name, (SELECT count(*) FROM ({FACT_SQL}) f) AS total_trips
+  UNION ALL
+  SELECT 'agg_pickup_zone', (SELECT count(*) FROM ({FACT_SQL}) f JOIN taxi_zones z ON f.pickup_location_id = z.locationid)
+  UNION ALL
+  SELECT 'agg_hour_of_day', (SELECT count(*) FROM ({FACT_SQL}) f)
+)
+SELECT mart_name, total_trips, fct_count,
+       coalesce(total_trips = fct_count, true) AS passed,
+       coalesce(total_trips, 0) = fct_count AS strict_passed
+FROM marts, fct
+"""
+
+_PARTS_SQL = (
+    "fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge "
+    "+ congestion_surcharge + airport_fee"
+)
+
+RECONCILE_AMOUNTS_SQL = f"""
+SELECT trip_key, total_amount, round({_PARTS_SQL}, 2) AS computed_total,
+       abs(total_amount - ({_PARTS_SQL})) AS diff
+FROM ({FACT_SQL}) f WHERE abs(total_amount - ({_PARTS_SQL})) > 0.01
+"""
+
+AMOUNT_DISCREPANCY_RATE_SQL = f"""
+SELECT pickup_date, count(*) AS trips,
+       count(*) FILTER (WHERE abs(total_amount - ({_PARTS_SQL})) > 0.01) AS unreconciled,
+       count(*) FILTER (WHERE ({_PARTS_SQL}) IS NULL) AS unchecked,
+       100.0 * count(*) FILTER (WHERE abs(total_amount - ({_PARTS_SQL})) > 0.01) / count(*) AS pct_unreconciled
+FROM ({FACT_SQL}) f GROUP BY pickup_date
+"""
+
+UNKNOWN_CODE_TRIPS_SQL = f"""
+SELECT 'vendor' AS code_kind, CAST(vendor_id AS BIGINT) AS code, count(*) AS trips FROM ({FACT_SQL}) f
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (SELECT vendor_id FROM vendor_codes) GROUP BY 1, 2
+UNION ALL
+SELECT 'rate', CAST(rate_code_id AS BIGINT), count(*) FROM ({FACT_SQL}) f
+WHERE rate_code_id IS NOT NULL AND rate_code_id NOT IN (SELECT rate_code_id FROM rate_codes) GROUP BY 1, 2
+UNION ALL
+SELECT 'payment', CAST(payment_type_id AS BIGINT), count(*) FROM ({FACT_SQL}) f
+WHERE payment_type_id IS NOT NULL AND payment_type_id NOT IN (SELECT payment_type_id FROM payment_codes)
+GROUP BY 1, 2
+"""
