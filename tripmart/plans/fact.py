@@ -57,14 +57,6 @@ class DuplicateKeyError(ValueError):
     """A batch carries a trip key more than once; nothing was written."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1)
-        return True
-    except AnalysisException:
-        return False
-
-
 class FactStore:
     """The fact table at ``path`` with its load log."""
 
@@ -102,6 +94,11 @@ class FactStore:
         started = [r for r in log if r["status"] == "started" and r["run_id"] not in done]
         return started[-1] if started else None
 
+    def resolve(self, pending) -> None:
+        """Record that a load which died midway has been replayed to completion."""
+        self._append_log(pending["run_id"], "recovered", "committed", pending["mark"],
+                         json.loads(pending["columns"]))
+
     # ----- reading --------------------------------------------------------
     def exists(self) -> bool:
         return self.declared_columns() is not None or self.pending() is not None
@@ -232,28 +229,31 @@ def incremental_candidates(staged: DataFrame, mark) -> DataFrame:
     )
 
 
-def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str, use_mark: bool = True) -> dict:
+def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> dict:
     """One run of the fact model over staged bronze rows.
 
     The first run builds the fact. Later runs load clean trips strictly after
     the mark. If the previous run died midway, this run replays from that run's
-    recorded mark as a merge. Returns {'mark', 'added_rows' (None if unknown)}.
+    recorded mark as a merge. Returns the mark used and whether it recovered.
     """
     pending = store.pending()
     if pending is not None:
         mark = dt.datetime.strptime(pending["mark"], MARK_TEXT) if pending["mark"] else None
-        if mark is None:
-            store.build(clean_fn(staged))
-        else:
-            store.upsert(clean_fn(incremental_candidates(staged, mark)), staging, mark)
+        store.upsert(clean_fn(incremental_candidates(staged, mark)), staging, mark)
+        store.resolve(pending)
         return {"mark": mark, "recovered": True}
     if not store.exists():
         store.build(clean_fn(staged))
         return {"mark": None, "recovered": False}
-    mark = store.mark() if use_mark else None
-    if use_mark and mark is None:
-        # An existing but empty fact: treat it as a first load.
+    mark = store.mark()
+    if mark is None:
+        # An existing but empty fact: load everything, as a first build would.
         store.upsert(clean_fn(staged), staging, None)
         return {"mark": None, "recovered": False}
     store.append(clean_fn(incremental_candidates(staged, mark)), mark)
     return {"mark": mark, "recovered": False}
+
+
+def after_mark(clean: DataFrame, mark) -> DataFrame:
+    """Clean trips strictly later than the mark; every trip when there is no mark."""
+    return clean if mark is None else clean.where(F.col("pickup_at") > F.lit(mark))
