@@ -147,3 +147,12 @@ SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(month
        isodow(d) IN (6, 7) AS is_weekend
 FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
 """
+
+
+def over_months(sql: str, months) -> str:
+    """The same reference SQL reading only the given 2024 month strings of trip_records."""
+    listed = ", ".join(f"'{m}'" for m in months)
+    return sql.replace(
+        "FROM trip_records",
+        f"FROM (SELECT * FROM trip_records WHERE year = '2024' AND month IN ({listed})) trip_records",
+    )

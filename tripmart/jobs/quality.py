@@ -166,11 +166,13 @@ def all_checks(tables: dict, marts: dict) -> list:
     return checks
 
 
-def check_report_job(spark: SparkSession, folder: str) -> DataFrame:
+def check_report_job(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
     """All 27 tests: violations and pass/warn/error per test.
 
-    The fact is stored once so every test reads the same rows; the report is
-    written before any error stops the run.
+    The fact is stored once so every test reads the same rows. The report is
+    written first; with ``fail_on_error`` an error-severity failure then raises
+    DataTestError (warnings never do). The report itself is returned otherwise,
+    so a monitoring run can read which tests failed.
     """
     from tripmart.plans.fact import FactStore
     from tripmart.plans.tables import write_table
@@ -185,7 +187,8 @@ def check_report_job(spark: SparkSession, folder: str) -> DataFrame:
         quality.check_report(all_checks(tables, mart_plans(spark, inputs, tables["fct_trips"]))),
         f"{work}/check_report",
     )
-    quality.raise_on_errors(report.collect())
+    if fail_on_error:
+        quality.raise_on_errors(report.collect())
     return report
 
 

@@ -66,19 +66,23 @@ class FactStore:
         self.key = key
         self.partition_col = partition_col
         self.log_path = f"{self.path}/{LOG_DIR}"
+        self._cached_log = None
 
     # ----- load log -------------------------------------------------------
     def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["seq"])
+        if self._cached_log is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._cached_log = sorted(rows, key=lambda r: r["seq"])
+        return self._cached_log
 
     def _append_log(self, run_id: str, action: str, status: str, mark, columns) -> None:
         mark_text = mark.strftime(MARK_TEXT) if isinstance(mark, dt.datetime) else mark
         row = (run_id, time.time_ns(), action, status, mark_text, json.dumps(columns))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._cached_log = None
 
     def declared_columns(self):
         """[(name, type)] of the last committed load, or None when nothing is committed."""
@@ -172,10 +176,10 @@ class FactStore:
         """First load: write the whole fact."""
         batch = fact_rows(batch)
         columns = [(f.name, f.dataType.simpleString()) for f in batch.schema.fields]
-        run = uuid.uuid4().hex
-        self._append_log(run, "build", "started", None, columns)
+        # A build that dies midway leaves no commit record, so the next run
+        # builds again and its overwrite replaces any partial files.
         self._write(batch, "overwrite")
-        self._append_log(run, "build", "committed", None, columns)
+        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns)
 
     def append(self, batch: DataFrame, mark) -> None:
         """Append rows that cannot match a stored key (all later than ``mark``)."""
