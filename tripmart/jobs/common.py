@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.cleaning import clean_trips, fact_rows
 from tripmart.operators.dimensions import dim_date, dim_payment_type, dim_rate_code, dim_vendor, dim_zone
-from tripmart.operators.quality import DataTestError, not_null, unique
+from tripmart.operators.quality import DataTestError
 from tripmart.operators.staging import stage_trips
 from tripmart.sources.inputs import Inputs
 
@@ -38,10 +38,13 @@ def dims(spark: SparkSession, inputs: Inputs) -> dict:
 
 
 def require_key(df: DataFrame, key: str, what: str) -> None:
-    """The not-NULL and unique tests of a stored table's key; raise on failure."""
-    nulls = not_null(df, key).limit(1).count()
-    dups = unique(df, key).limit(1).count()
-    if nulls or dups:
+    """The not-NULL and unique tests of a stored table's key, in one pass; raise on failure."""
+    r = df.agg(
+        F.count_if(F.col(key).isNull()).alias("nulls"),
+        F.count(key).alias("keys"),
+        F.count_distinct(key).alias("distinct"),
+    ).first()
+    if r["nulls"] or r["keys"] != r["distinct"]:
         raise DataTestError(f"{what}.{key} failed its not_null/unique test")
 
 

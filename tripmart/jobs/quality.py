@@ -141,8 +141,10 @@ def unknown_code_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 def all_checks(tables: dict, marts: dict) -> list:
     """The 27 declared data tests over the given tables and marts."""
     checks = []
+    nulls = not_null_counts(tables)
     for t, c in NOT_NULL_TESTS:
-        checks.append(quality.Check(f"not_null:{t}.{c}", quality.not_null(tables[t], c)))
+        found = nulls.where((F.col("table_name") == t) & (F.col("column_name") == c))
+        checks.append(quality.Check(f"not_null:{t}.{c}", found, count_column="null_rows"))
     for t, c in UNIQUE_TESTS:
         checks.append(quality.Check(f"unique:{t}.{c}", quality.unique(tables[t], c)))
     checks.append(
@@ -152,10 +154,13 @@ def all_checks(tables: dict, marts: dict) -> list:
             count_column="occurrences",
         )
     )
-    rel = relationship_violations(tables)
+    # One pass finds every broken link; each relationship test reads its column's count.
+    rel = relationship_violations(tables).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
     for c in RELATIONSHIPS:
         checks.append(
-            quality.Check(f"relationships:fct_trips.{c}", rel.where(F.col("column_name") == c))
+            quality.Check(
+                f"relationships:fct_trips.{c}", rel.where(F.col("column_name") == c), count_column="n"
+            )
         )
     for name, mart in marts.items():
         counts = quality.reconcile_counts(name, mart, tables["fct_trips"])
