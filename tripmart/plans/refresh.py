@@ -86,11 +86,15 @@ def _key_ok(df: DataFrame, key: str) -> bool:
     return not (_fails(quality.not_null(df, key)) or _fails(quality.unique(df, key)))
 
 
-def refresh(spark: SparkSession, bronze: DataFrame, lookups: dict, warehouse: Warehouse) -> DataFrame:
+def refresh(
+    spark: SparkSession, bronze: DataFrame, lookups: dict, warehouse: Warehouse, through: str | None = None
+) -> DataFrame:
     """Run the refresh; return (step, status, rows) for every step.
 
     ``lookups`` holds the DataFrames 'taxi_zones', 'vendor_codes',
-    'payment_codes' and 'rate_codes'.
+    'payment_codes' and 'rate_codes'. With ``through='fct_trips'`` the run
+    stops after the fact (a partial run, e.g. to load data before a window for
+    the rest); a later full run picks up from the stored tables.
     """
     log = StepLog()
     if bronze.isEmpty():
@@ -115,6 +119,9 @@ def refresh(spark: SparkSession, bronze: DataFrame, lookups: dict, warehouse: Wa
             warn = _fails(quality.reconcile_amounts(fact))
             log.set(FACT, "warn" if warn else "ok", fact.count())
 
+    if through == FACT:
+        return log.frame(spark)
+
     # Dimensions: full refreshes, each tested on its key.
     plans = {
         "dim_zone": dim_zone(lookups["taxi_zones"]),
