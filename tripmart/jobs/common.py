@@ -48,14 +48,6 @@ def require_key(df: DataFrame, key: str, what: str) -> None:
         raise DataTestError(f"{what}.{key} failed its not_null/unique test")
 
 
-def require_sum_matches(mart: DataFrame, fact_df: DataFrame, name: str) -> None:
-    """The mart-to-fact count test: summed trips must equal the fact's rows."""
-    total = mart.agg(F.sum("trips")).first()[0]
-    count = fact_df.count()
-    if total is not None and total != count:
-        raise DataTestError(f"{name}: sum(trips)={total} but the fact has {count} rows")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables registered as views by name.
 # Tests compare the Spark jobs with these statements; they are written from the

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key, require_sum_matches
+from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key
 from tripmart.operators import marts
 from tripmart.operators.quality import DataTestError, accepted_values
 from tripmart.plans.fact import FactStore
@@ -52,30 +52,38 @@ def dim_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def _stored_mart(name: str, mart: DataFrame, fact_df: DataFrame) -> DataFrame:
-    spark = mart.sparkSession
-    stored = write_table(mart, f"{new_workspace(spark, name)}/{name}")
-    require_sum_matches(stored, fact_df, name)
+def _stored_mart(name: str, build, fact_df: DataFrame) -> DataFrame:
+    """Write ``build(fact)`` as a full refresh and test its summed trips against the fact.
+
+    The fact's row count is observed while the mart is computed, so the test
+    costs no second pass over the fact.
+    """
+    spark = fact_df.sparkSession
+    seen = Observation(f"{name}_fact_rows")
+    observed = fact_df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    stored = write_table(build(observed), f"{new_workspace(spark, name)}/{name}")
+    total = stored.agg(F.sum("trips")).first()[0]
+    rows = seen.get["rows"]
+    if total is not None and total != rows:
+        raise DataTestError(f"{name}: sum(trips)={total} but the fact has {rows} rows")
     return stored
 
 
 def daily_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs stored as a full refresh and tested against the fact's row count."""
-    f = fact(Inputs(spark, folder))
-    return _stored_mart("agg_daily_kpis", marts.daily_kpis(f), f)
+    return _stored_mart("agg_daily_kpis", marts.daily_kpis, fact(Inputs(spark, folder)))
 
 
 def pickup_zone_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup zone, stored and tested against the fact's count."""
     inputs = Inputs(spark, folder)
-    f = fact(inputs)
-    return _stored_mart("agg_pickup_zone", marts.pickup_zone(f, dims(spark, inputs)["dim_zone"]), f)
+    zones = dims(spark, inputs)["dim_zone"]
+    return _stored_mart("agg_pickup_zone", lambda f: marts.pickup_zone(f, zones), fact(inputs))
 
 
 def hour_of_week_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup hour and ISO weekday, stored and tested against the fact's count."""
-    f = fact(Inputs(spark, folder))
-    return _stored_mart("agg_hour_of_day", marts.hour_of_day(f), f)
+    return _stored_mart("agg_hour_of_day", marts.hour_of_day, fact(Inputs(spark, folder)))
 
 
 def kpi_preview_job(spark: SparkSession, folder: str) -> DataFrame:

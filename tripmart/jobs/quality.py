@@ -151,7 +151,6 @@ def all_checks(tables: dict, marts: dict) -> list:
         quality.Check(
             "accepted_values:dim_payment_type.payment_type_id",
             quality.accepted_values(tables["dim_payment_type"], "payment_type_id"),
-            count_column="occurrences",
         )
     )
     # One pass finds every broken link; each relationship test reads its column's count.
@@ -284,3 +283,25 @@ SELECT 'payment', CAST(payment_type_id AS BIGINT), count(*) FROM ({FACT_SQL}) f
 WHERE payment_type_id IS NOT NULL AND payment_type_id NOT IN (SELECT payment_type_id FROM payment_codes)
 GROUP BY 1, 2
 """
+
+_CHECK_ROWS = (
+    [(f"not_null:{t}.{c}", f"SELECT null_rows AS n FROM ({CHECK_NOT_NULL_SQL}) x "
+      f"WHERE table_name = '{t}' AND column_name = '{c}'") for t, c in NOT_NULL_TESTS]
+    + [(f"unique:{t}.{c}", f"SELECT count(*) AS n FROM ({CHECK_UNIQUE_SQL}) x "
+        f"WHERE table_name = '{t}' AND column_name = '{c}'") for t, c in UNIQUE_TESTS]
+    + [("accepted_values:dim_payment_type.payment_type_id",
+        f"SELECT count(*) AS n FROM ({CHECK_ACCEPTED_PAYMENT_TYPES_SQL}) x")]
+    + [(f"relationships:fct_trips.{c}", f"SELECT count(*) AS n FROM ({CHECK_RELATIONSHIPS_SQL}) x "
+        f"WHERE column_name = '{c}'") for c in RELATIONSHIPS]
+    + [(f"reconcile:{m}", f"SELECT count(*) AS n FROM ({RECONCILE_MART_COUNTS_SQL}) x "
+        f"WHERE mart_name = '{m}' AND NOT passed") for m in ("agg_daily_kpis", "agg_pickup_zone", "agg_hour_of_day")]
+    + [("reconcile:total_amount", f"SELECT count(*) AS n FROM ({RECONCILE_AMOUNTS_SQL}) x")]
+)
+
+CHECK_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, '{'warn' if name == 'reconcile:total_amount' else 'error'}' AS severity, "
+    f"CAST(n AS BIGINT) AS violations, "
+    f"CASE WHEN n = 0 THEN 'pass' ELSE '{'warn' if name == 'reconcile:total_amount' else 'error'}' END AS status "
+    f"FROM ({sql}) c"
+    for name, sql in _CHECK_ROWS
+)
