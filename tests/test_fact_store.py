@@ -82,3 +82,13 @@ def test_unfinished_load_is_replayed_from_its_recorded_mark(spark):
     assert info["recovered"] is True
     assert sorted(r.pickup_at.minute for r in s.read().collect()) == [0, 10, 30]
     assert s.pending() is None
+
+
+def test_append_new_columns_keeps_every_column(spark):
+    from tripmart.plans.fact import append_new_columns
+
+    old = spark.createDataFrame([(1, "a")], "k int, gone string")
+    new = spark.createDataFrame([(2, "Y")], "k int, flag string")
+    out = append_new_columns(old, new)
+    assert out.columns == ["k", "gone", "flag"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a", None), (2, None, "Y")]

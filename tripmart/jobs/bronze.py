@@ -32,7 +32,7 @@ def partition_row_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_preview_job(spark: SparkSession, folder: str, year: str = "2024", month: str = "01") -> DataFrame:
     """A ten-row look at one bronze partition, all 21 columns unchanged."""
-    return bronze.read_bronze(spark, Inputs(spark, folder).path("trip_records"), year, month).limit(10)
+    return profiling.preview(bronze.read_bronze(spark, Inputs(spark, folder).path("trip_records"), year, month), 10)
 
 
 def stored_bronze(spark: SparkSession, folder: str, job: str) -> str:

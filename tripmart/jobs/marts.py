@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key
 from tripmart.operators import marts
+from tripmart.operators.profiling import preview
 from tripmart.operators.quality import DataTestError, accepted_values
 from tripmart.plans.fact import FactStore
 from tripmart.plans.tables import save_table, write_table
@@ -88,7 +89,7 @@ def hour_of_week_mart_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five earliest days of the daily KPIs, in date order."""
-    return marts.daily_kpis(fact(Inputs(spark, folder))).orderBy("trip_date").limit(5)
+    return preview(marts.daily_kpis(fact(Inputs(spark, folder))), 5, ["trip_date"])
 
 
 def borough_daily_kpis_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,3 +100,33 @@ def staging_not_null(staged: DataFrame) -> DataFrame:
         F.col("null_rows").cast("bigint"),
         (F.col("null_rows") == 0).alias("passed"),
     )
+
+
+def retention(staged: DataFrame, fact_rows: DataFrame) -> DataFrame:
+    """One row: bronze rows, rows passing every rule, fact rows, out-of-period rows and
+    retention (fact rows as a percentage of bronze rows; NULL for an empty bronze)."""
+    rules = rule_columns()
+    counts = staged.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if(passes_all_rules()).alias("passing_rows"),
+        F.count_if(~rules["in_partition"]).alias("out_of_period_rows"),
+    )
+    facts = fact_rows.agg(F.count(F.lit(1)).alias("fact_rows"))
+    return counts.crossJoin(facts).select(
+        "bronze_rows",
+        "passing_rows",
+        "fact_rows",
+        "out_of_period_rows",
+        F.when(
+            F.col("bronze_rows") > 0,
+            F.lit(100.0) * F.col("fact_rows").cast("double") / F.col("bronze_rows").cast("double"),
+        ).alias("retention_pct"),
+    )
+
+
+def preview(df: DataFrame, n: int, order_by=None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (planned as a top-n, not a full sort),
+    or any ``n`` rows when no order is given."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)

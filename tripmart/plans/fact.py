@@ -53,6 +53,25 @@ LOG_SCHEMA = T.StructType(
 MARK_TEXT = "%Y-%m-%d %H:%M:%S.%f"
 
 
+def conform_columns(df: DataFrame, columns) -> DataFrame:
+    """``df`` with exactly ``columns`` [(name, type)] in order; absent ones are typed NULLs."""
+    have = set(df.columns)
+    return df.select(*[F.col(n) if n in have else F.lit(None).cast(t).alias(n) for n, t in columns])
+
+
+def append_new_columns(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows and a newer model's rows in one frame; columns only ever get added.
+
+    The stored columns keep their order and come first, new model columns
+    follow; stored rows read a new column as NULL, and a stored column the new
+    model lacks stays, NULL for the new rows.
+    """
+    columns = [(f.name, f.dataType.simpleString()) for f in old.schema.fields]
+    names = {n for n, _ in columns}
+    columns += [(f.name, f.dataType.simpleString()) for f in new.schema.fields if f.name not in names]
+    return conform_columns(old, columns).unionByName(conform_columns(new, columns))
+
+
 class DuplicateKeyError(ValueError):
     """A batch carries a trip key more than once; nothing was written."""
 
@@ -149,12 +168,7 @@ class FactStore:
         return old + new
 
     def _conform(self, batch: DataFrame, columns) -> DataFrame:
-        have = set(batch.columns)
-        cols = [
-            F.col(n) if n in have else F.lit(None).cast(t).alias(n)
-            for n, t in columns
-        ]
-        return batch.select(*cols)
+        return conform_columns(batch, columns)
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool = False) -> None:
         writer = (
