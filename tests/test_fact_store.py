@@ -92,3 +92,13 @@ def test_append_new_columns_keeps_every_column(spark):
     out = append_new_columns(old, new)
     assert out.columns == ["k", "gone", "flag"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a", None), (2, None, "Y")]
+
+
+def test_mark_comes_from_the_load_log_and_matches_the_data(spark):
+    s = _store(spark)
+    _load(s, spark, _at(0), _at(7))
+    assert s.mark() == s.scan_mark() == dt.datetime(2024, 1, 15, 10, 7)
+    _load(s, spark, _at(7), _at(3))
+    assert s.mark() == s.scan_mark() == dt.datetime(2024, 1, 15, 10, 7)
+    _load(s, spark, _at(9))
+    assert s.mark() == s.scan_mark() == dt.datetime(2024, 1, 15, 10, 9)

@@ -31,7 +31,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -48,6 +48,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("mark", T.StringType()),
         T.StructField("columns", T.StringType()),
+        T.StructField("high_water", T.StringType()),
     ]
 )
 MARK_TEXT = "%Y-%m-%d %H:%M:%S.%f"
@@ -72,6 +73,14 @@ def append_new_columns(old: DataFrame, new: DataFrame) -> DataFrame:
     return conform_columns(old, columns).unionByName(conform_columns(new, columns))
 
 
+def _text(ts):
+    return ts.strftime(MARK_TEXT) if isinstance(ts, dt.datetime) else ts
+
+
+def _time(text):
+    return dt.datetime.strptime(text, MARK_TEXT) if text else None
+
+
 class DuplicateKeyError(ValueError):
     """A batch carries a trip key more than once; nothing was written."""
 
@@ -97,9 +106,8 @@ class FactStore:
             self._cached_log = sorted(rows, key=lambda r: r["seq"])
         return self._cached_log
 
-    def _append_log(self, run_id: str, action: str, status: str, mark, columns) -> None:
-        mark_text = mark.strftime(MARK_TEXT) if isinstance(mark, dt.datetime) else mark
-        row = (run_id, time.time_ns(), action, status, mark_text, json.dumps(columns))
+    def _append_log(self, run_id: str, action: str, status: str, mark, columns, high_water=None) -> None:
+        row = (run_id, time.time_ns(), action, status, _text(mark), json.dumps(columns), _text(high_water))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._cached_log = None
 
@@ -118,9 +126,14 @@ class FactStore:
         return started[-1] if started else None
 
     def resolve(self, pending) -> None:
-        """Record that a load which died midway has been replayed to completion."""
+        """Record that a load which died midway has been replayed to completion.
+
+        The replay may have rewritten partitions the dead load touched, so the
+        mark is taken from the data once and recorded again.
+        """
+        self._cached_log = None
         self._append_log(pending["run_id"], "recovered", "committed", pending["mark"],
-                         json.loads(pending["columns"]))
+                         json.loads(pending["columns"]), self.scan_mark())
 
     # ----- reading --------------------------------------------------------
     def exists(self) -> bool:
@@ -149,10 +162,21 @@ class FactStore:
     def mark(self):
         """The high-water mark: the latest stored ``pickup_at``; None for no or an empty fact.
 
-        The latest date partition is found first, so only it is scanned for the time.
+        Each load records the fact's latest pickup after it in its commit record
+        (observed while writing), so the mark is read from the log. Without such
+        a record the fact is scanned: the latest date partition is found first,
+        so only it is read for the time.
         """
         if not self.exists():
             return None
+        log = self._log()
+        if log and log[-1]["status"] == "committed" and self.pending() is None:
+            if log[-1]["high_water"] is not None:
+                return _time(log[-1]["high_water"])
+        return self.scan_mark()
+
+    def scan_mark(self):
+        """The latest stored ``pickup_at``, computed from the data."""
         fact = self.read()
         last = fact.agg(F.max(self.partition_col)).first()[0]
         if last is None:
@@ -170,7 +194,10 @@ class FactStore:
     def _conform(self, batch: DataFrame, columns) -> DataFrame:
         return conform_columns(batch, columns)
 
-    def _write(self, df: DataFrame, mode: str, dynamic: bool = False) -> None:
+    def _write(self, df: DataFrame, mode: str, dynamic: bool = False):
+        """Write rows into the fact; returns the latest ``pickup_at`` among them."""
+        seen = Observation(f"fact_write_{uuid.uuid4().hex[:8]}")
+        df = df.observe(seen, F.max("pickup_at").alias("latest"))
         writer = (
             df.hint("rebalance", self.partition_col)
             .write.mode(mode)
@@ -179,6 +206,25 @@ class FactStore:
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
+        return seen.get.get("latest")
+
+    def _high_water_after(self, written_latest, before):
+        """The fact's latest pickup after a load that wrote rows up to ``written_latest``.
+
+        Merged rows keep their keys and so their pickup times; a load can only
+        raise the mark. With no earlier record the data decides.
+        """
+        if before is None:
+            return written_latest
+        if written_latest is None:
+            return before
+        return max(before, written_latest)
+
+    def _recorded_high_water(self):
+        for r in reversed(self._log()):
+            if r["status"] == "committed":
+                return _time(r["high_water"])
+        return None
 
     def assert_unique_keys(self, batch: DataFrame) -> None:
         """Raise DuplicateKeyError if any key repeats in ``batch``."""
@@ -192,17 +238,18 @@ class FactStore:
         columns = [(f.name, f.dataType.simpleString()) for f in batch.schema.fields]
         # A build that dies midway leaves no commit record, so the next run
         # builds again and its overwrite replaces any partial files.
-        self._write(batch, "overwrite")
-        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns)
+        latest = self._write(batch, "overwrite")
+        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns, latest)
 
     def append(self, batch: DataFrame, mark) -> None:
         """Append rows that cannot match a stored key (all later than ``mark``)."""
         columns = self._columns_after(fact_rows(batch))
         rows = self._conform(fact_rows(batch), columns)
         run = uuid.uuid4().hex
+        before = self._recorded_high_water()
         self._append_log(run, "append", "started", mark, columns)
-        self._write(rows, "append")
-        self._append_log(run, "append", "committed", mark, columns)
+        latest = self._write(rows, "append")
+        self._append_log(run, "append", "committed", mark, columns, self._high_water_after(latest, before))
 
     def upsert(self, batch: DataFrame, staging: str, mark=None) -> None:
         """Merge ``batch`` by key: replace matching stored rows, insert the rest.
@@ -227,9 +274,11 @@ class FactStore:
         merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
         staged = self.spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
         run = uuid.uuid4().hex
+        before = None if self.pending() is not None else self._recorded_high_water()
         self._append_log(run, "upsert", "started", mark, columns)
-        self._write(staged, "overwrite", dynamic=True)
-        self._append_log(run, "upsert", "committed", mark, columns)
+        latest = self._write(staged, "overwrite", dynamic=True)
+        high = self._high_water_after(latest, before) if before is not None else None
+        self._append_log(run, "upsert", "committed", mark, columns, high)
 
 
 def incremental_candidates(staged: DataFrame, mark) -> DataFrame:
@@ -256,7 +305,7 @@ def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> di
     """
     pending = store.pending()
     if pending is not None:
-        mark = dt.datetime.strptime(pending["mark"], MARK_TEXT) if pending["mark"] else None
+        mark = _time(pending["mark"])
         store.upsert(clean_fn(incremental_candidates(staged, mark)), staging, mark)
         store.resolve(pending)
         return {"mark": mark, "recovered": True}
