@@ -110,28 +110,36 @@ ENRICHED_COLUMNS = [
     "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee", "total_amount",
 ]
 
-CLEAN_SQL = f"""
-SELECT trip_key, {", ".join(ENRICHED_COLUMNS)}
+def clean_sql(extra=()) -> str:
+    """Silver trips; ``extra`` staged columns are carried after the silver columns."""
+    cols = ENRICHED_COLUMNS + list(extra)
+    more = "".join(f", {c}" for c in extra)
+    return f"""
+SELECT trip_key, {", ".join(cols)}
 FROM (
   SELECT trip_key, vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, payment_type_id,
          passenger_count, pickup_at, dropoff_at, CAST(pickup_at AS DATE) AS pickup_date,
          CAST(hour(pickup_at) AS INTEGER) AS pickup_hour, CAST(isodow(pickup_at) AS INTEGER) AS pickup_dow,
          (epoch_us(dropoff_at) - epoch_us(pickup_at)) // 60000000 AS trip_duration_min,
          trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-         congestion_surcharge, airport_fee, total_amount
+         congestion_surcharge, airport_fee, total_amount{more}
   FROM ({KEYED_SQL}) k
 ) e
 QUALIFY row_number() OVER (
-  PARTITION BY trip_key ORDER BY {", ".join(c + " ASC NULLS LAST" for c in ENRICHED_COLUMNS)}) = 1
+  PARTITION BY trip_key ORDER BY {", ".join(c + " ASC NULLS LAST" for c in cols)}) = 1
 """
 
-FACT_SQL = f"""
-SELECT trip_key, pickup_date, vendor_id, rate_code_id, pickup_location_id, dropoff_location_id,
-       payment_type_id, pickup_at, dropoff_at, pickup_hour, pickup_dow, passenger_count,
-       trip_duration_min, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-       improvement_surcharge, congestion_surcharge, airport_fee, total_amount
-FROM ({CLEAN_SQL}) c
-"""
+
+CLEAN_SQL = clean_sql()
+
+FACT_COLUMN_LIST = (
+    "trip_key, pickup_date, vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, "
+    "payment_type_id, pickup_at, dropoff_at, pickup_hour, pickup_dow, passenger_count, "
+    "trip_duration_min, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
+    "improvement_surcharge, congestion_surcharge, airport_fee, total_amount"
+)
+
+FACT_SQL = f"SELECT {FACT_COLUMN_LIST} FROM ({CLEAN_SQL}) c"
 
 DIM_ZONE_SQL = "SELECT locationid AS zone_id, borough, zone AS zone_name, service_zone FROM taxi_zones"
 
