@@ -149,6 +149,16 @@ def zone_duration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.zone_quantiles(fact(Inputs(spark, folder)))
 
 
+def tip_share_by_payment_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips as a share of fares per payment type and pickup hour."""
+    return marts.tip_share(fact(Inputs(spark, folder)))
+
+
+def trip_speed_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with an implausible average speed per pickup zone and month."""
+    return marts.speed_outliers(fact(Inputs(spark, folder)))
+
+
 MART_TABLES = ("agg_daily_kpis", "agg_pickup_zone", "agg_hour_of_day")
 DIM_TABLES = ("dim_zone", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date")
 
@@ -285,3 +295,22 @@ SELECT pickup_date AS trip_date, count(*) AS trips, count(*) FILTER (WHERE airpo
        count(*) FILTER (WHERE airport_fee > 0) / count(*) AS fee_share
 FROM ({FACT_SQL}) f GROUP BY 1
 """
+
+TIP_SHARE_BY_PAYMENT_HOUR_SQL = f"""
+SELECT payment_type_id, pickup_hour, count(*) AS trips,
+       CAST(sum(CAST(fare_amount AS {MONEY})) AS DOUBLE) AS fare_total,
+       CAST(sum(CAST(tip_amount AS {MONEY})) AS DOUBLE) AS tip_total,
+       CASE WHEN sum(CAST(fare_amount AS {MONEY})) <> 0
+            THEN 100.0 * CAST(sum(CAST(tip_amount AS {MONEY})) AS DOUBLE)
+                 / CAST(sum(CAST(fare_amount AS {MONEY})) AS DOUBLE) END AS tip_share_pct
+FROM ({FACT_SQL}) f GROUP BY 1, 2
+"""
+
+TRIP_SPEED_OUTLIERS_SQL = f"""
+SELECT pickup_location_id, CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month, count(*) AS trips,
+       count(*) FILTER (WHERE secs > 0 AND trip_distance / (secs / 3600.0) > 80.0) AS fast_trips,
+       100.0 * count(*) FILTER (WHERE secs > 0 AND trip_distance / (secs / 3600.0) > 80.0) / count(*) AS fast_pct
+FROM (SELECT *, CAST((epoch_us(dropoff_at) - epoch_us(pickup_at)) // 1000000 AS DOUBLE) AS secs
+      FROM ({FACT_SQL}) f) x
+GROUP BY 1, 2
+"""

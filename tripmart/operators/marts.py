@@ -293,3 +293,46 @@ def approx_distinct_daily(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("trip_key", rsd).alias("distinct_trips"),
         F.approx_count_distinct(pair, rsd).alias("distinct_pairs"),
     )
+
+
+def tip_share(fact: DataFrame) -> DataFrame:
+    """Per payment type and pickup hour: trips, fares, tips and tips as a percentage of fares.
+
+    The share is NULL where the fares add up to zero.
+    """
+    totals = fact.groupBy("payment_type_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("fare_amount").cast(MONEY_TYPE)).alias("fare"),
+        F.sum(F.col("tip_amount").cast(MONEY_TYPE)).alias("tip"),
+    )
+    return totals.select(
+        "payment_type_id",
+        "pickup_hour",
+        "trips",
+        F.col("fare").cast("double").alias("fare_total"),
+        F.col("tip").cast("double").alias("tip_total"),
+        F.when(F.col("fare") != 0, F.lit(100.0) * F.col("tip").cast("double") / F.col("fare").cast("double"))
+        .alias("tip_share_pct"),
+    )
+
+
+# Average speed above which a trip's distance or times are implausible for a taxi.
+MAX_PLAUSIBLE_MPH = 80.0
+
+
+def speed_outliers(fact: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Per pickup zone and pickup month: trips, trips faster than ``max_mph`` on average, share.
+
+    Speed is miles over elapsed hours from the exact pickup and dropoff times,
+    a signal of meter faults that the validity rules do not catch.
+    """
+    from tripmart.functions.timeparts import elapsed_seconds
+
+    hours = elapsed_seconds("pickup_at", "dropoff_at").cast("double") / 3600.0
+    fast = (hours > 0) & (F.col("trip_distance") / hours > max_mph)
+    counts = fact.groupBy(
+        "pickup_location_id", F.trunc("pickup_date", "month").alias("pickup_month")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.count_if(fast).alias("fast_trips"))
+    return counts.withColumn(
+        "fast_pct", F.lit(100.0) * F.col("fast_trips").cast("double") / F.col("trips").cast("double")
+    )
