@@ -21,7 +21,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # Jobs write under spark.checkpoint.dir; tests name a scratch one only when unset.
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
