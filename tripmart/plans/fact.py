@@ -37,7 +37,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tripmart.operators.cleaning import fact_rows
-from tripmart.schemas import FACT_COLUMNS
 
 LOG_DIR = "_load_log"
 LOG_SCHEMA = T.StructType(

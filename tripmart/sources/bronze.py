@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.schemas import BRONZE_COLUMNS, BRONZE_DATA_SCHEMA, BRONZE_SCHEMA
+from tripmart.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from tripmart.sources.conform import conform, union_all
 from tripmart.sources.landing import ADMITTED, admit, list_landing
 
@@ -91,10 +91,6 @@ def partition_count(spark: SparkSession, root: str) -> int:
     return df.select("year", "month").distinct().count()
 
 
-class NoBronzePartitionError(RuntimeError):
-    """Bronze has no partition at all; a refresh must not write anything."""
-
-
 def require_partitions(spark: SparkSession, root: str) -> DataFrame:
     """One row (partitions, passed); passed is true when bronze has any partition."""
     n = partition_count(spark, root)
@@ -116,9 +112,11 @@ def ingest_landing(
     replaces exactly the admitted months. New months are registered in ``table``
     when given. Skipped files are logged with their reason; none fails the batch.
     """
-    listing = admit(list_landing(spark, landing_dir)).cache()
-    decided = listing.select("object_key", "path", "status", "year", "month").collect()
-    listing.unpersist()
+    decided = (
+        admit(list_landing(spark, landing_dir))
+        .select("object_key", "path", "status", "year", "month")
+        .collect()
+    )
     for r in decided:
         if r["status"] != ADMITTED:
             log.warning("skipped landing file %s: %s", r["object_key"], r["status"])

@@ -8,9 +8,7 @@ code tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import BRONZE_SCHEMA, LOOKUP_SCHEMAS
