@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.rules import rule_columns
+from tripmart.functions.rules import all_rules_filter, rule_columns
 from tripmart.schemas import RULE_NAMES, STAGED_COLUMNS, STAGED_SOURCES
 
 
@@ -46,7 +46,7 @@ def passes_all_rules() -> "F.Column":
 
 def valid_trips(staged: DataFrame) -> DataFrame:
     """Staged trips that pass all seven rules (the filter runs before any keying)."""
-    return staged.where(passes_all_rules())
+    return staged.where(all_rules_filter())
 
 
 def quarantine_trips(staged: DataFrame) -> DataFrame:
