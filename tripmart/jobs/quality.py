@@ -139,12 +139,10 @@ def unknown_code_trips_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_checks(tables: dict, marts: dict) -> list:
-    """The 27 declared data tests over the given tables and marts."""
+    """The 27 declared data tests as separate checks (each a frame of violating rows)."""
     checks = []
-    nulls = not_null_counts(tables)
     for t, c in NOT_NULL_TESTS:
-        found = nulls.where((F.col("table_name") == t) & (F.col("column_name") == c))
-        checks.append(quality.Check(f"not_null:{t}.{c}", found, count_column="null_rows"))
+        checks.append(quality.Check(f"not_null:{t}.{c}", quality.not_null(tables[t], c)))
     for t, c in UNIQUE_TESTS:
         checks.append(quality.Check(f"unique:{t}.{c}", quality.unique(tables[t], c)))
     checks.append(
@@ -153,14 +151,9 @@ def all_checks(tables: dict, marts: dict) -> list:
             quality.accepted_values(tables["dim_payment_type"], "payment_type_id"),
         )
     )
-    # One pass finds every broken link; each relationship test reads its column's count.
-    rel = relationship_violations(tables).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    rel = relationship_violations(tables)
     for c in RELATIONSHIPS:
-        checks.append(
-            quality.Check(
-                f"relationships:fct_trips.{c}", rel.where(F.col("column_name") == c), count_column="n"
-            )
-        )
+        checks.append(quality.Check(f"relationships:fct_trips.{c}", rel.where(F.col("column_name") == c)))
     for name, mart in marts.items():
         counts = quality.reconcile_counts(name, mart, tables["fct_trips"])
         checks.append(quality.Check(f"reconcile:{name}", counts.where(~F.col("passed"))))
@@ -170,6 +163,59 @@ def all_checks(tables: dict, marts: dict) -> list:
     return checks
 
 
+def _named(df: DataFrame, name) -> DataFrame:
+    return df.select(name.alias("check_name"), F.col("violations").cast("bigint"))
+
+
+def violation_counts(tables: dict, marts: dict) -> DataFrame:
+    """(check_name, violations) for all 27 tests, each kind computed in one plan.
+
+    Not-NULL counts take one aggregate per table; the six relationship tests
+    share one pass over the fact; the other tests are one aggregate each.
+    """
+    parts = [
+        _named(
+            not_null_counts(tables).withColumnRenamed("null_rows", "violations"),
+            F.concat(F.lit("not_null:"), F.col("table_name"), F.lit("."), F.col("column_name")),
+        )
+    ]
+    for t, c in UNIQUE_TESTS:
+        parts.append(
+            _named(quality.unique(tables[t], c).agg(F.count(F.lit(1)).alias("violations")), F.lit(f"unique:{t}.{c}"))
+        )
+    parts.append(
+        _named(
+            quality.accepted_values(tables["dim_payment_type"], "payment_type_id").agg(
+                F.count(F.lit(1)).alias("violations")
+            ),
+            F.lit("accepted_values:dim_payment_type.payment_type_id"),
+        )
+    )
+    spark = tables["fct_trips"].sparkSession
+    links = spark.createDataFrame([(c,) for c in RELATIONSHIPS], "column_name string")
+    rel = relationship_violations(tables).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+    parts.append(
+        _named(
+            links.join(rel, "column_name", "left").select(
+                "column_name", F.coalesce(F.col("n"), F.lit(0)).alias("violations")
+            ),
+            F.concat(F.lit("relationships:fct_trips."), F.col("column_name")),
+        )
+    )
+    for name, mart in marts.items():
+        counts = quality.reconcile_counts(name, mart, tables["fct_trips"])
+        parts.append(
+            _named(counts.select(F.when(F.col("passed"), 0).otherwise(1).alias("violations")), F.lit(f"reconcile:{name}"))
+        )
+    parts.append(
+        _named(
+            quality.reconcile_amounts(tables["fct_trips"]).agg(F.count(F.lit(1)).alias("violations")),
+            F.lit("reconcile:total_amount"),
+        )
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_report_job(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
     """All 27 tests: violations and pass/warn/error per test.
 
@@ -187,9 +233,9 @@ def check_report_job(spark: SparkSession, folder: str, fail_on_error: bool = Fal
     store = FactStore(spark, f"{work}/fct_trips")
     store.build(fact(inputs))
     tables = warehouse_tables(spark, inputs, store.read())
+    counts = violation_counts(tables, mart_plans(spark, inputs, tables["fct_trips"]))
     report = write_table(
-        quality.check_report(all_checks(tables, mart_plans(spark, inputs, tables["fct_trips"]))),
-        f"{work}/check_report",
+        quality.report_from_counts(counts, ["reconcile:total_amount"]), f"{work}/check_report"
     )
     if fail_on_error:
         quality.raise_on_errors(report.collect())

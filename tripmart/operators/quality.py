@@ -212,6 +212,16 @@ def check_report(checks) -> DataFrame:
     )
 
 
+def report_from_counts(counts: DataFrame, warn_checks=()) -> DataFrame:
+    """(check_name, violations) rows to the report: severity and pass/warn/error status."""
+    severity = F.when(F.col("check_name").isin(list(warn_checks)), F.lit("warn")).otherwise(F.lit("error"))
+    return counts.select(
+        "check_name", severity.alias("severity"), F.col("violations").cast("bigint")
+    ).withColumn(
+        "status", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    )
+
+
 class DataTestError(RuntimeError):
     """Raised when an error-severity data test finds violations."""
 
