@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key
@@ -53,18 +53,28 @@ def dim_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def stored_fact(spark: SparkSession, inputs: Inputs, job: str) -> DataFrame:
+    """Build the fact into a fresh workspace and return it read back.
+
+    Marts are computed from the stored fact, so the cleaning plan runs once
+    and every later scan (the mart, its count test) reads the stored files.
+    """
+    store = FactStore(spark, f"{new_workspace(spark, job)}/fct_trips")
+    store.build(fact(inputs))
+    return store.read()
+
+
 def _stored_mart(name: str, build, fact_df: DataFrame) -> DataFrame:
     """Write ``build(fact)`` as a full refresh and test its summed trips against the fact.
 
-    The fact's row count is observed while the mart is computed, so the test
-    costs no second pass over the fact.
+    The count comes from its own scan of the stored fact: a count observed while
+    the mart is computed could be applied twice if an executor is lost and a
+    stage re-runs.
     """
     spark = fact_df.sparkSession
-    seen = Observation(f"{name}_fact_rows")
-    observed = fact_df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    stored = write_table(build(observed), f"{new_workspace(spark, name)}/{name}")
+    stored = write_table(build(fact_df), f"{new_workspace(spark, name)}/{name}")
     total = stored.agg(F.sum("trips")).first()[0]
-    rows = seen.get["rows"]
+    rows = fact_df.count()
     if total is not None and total != rows:
         raise DataTestError(f"{name}: sum(trips)={total} but the fact has {rows} rows")
     return stored
@@ -72,19 +82,22 @@ def _stored_mart(name: str, build, fact_df: DataFrame) -> DataFrame:
 
 def daily_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KPIs stored as a full refresh and tested against the fact's row count."""
-    return _stored_mart("agg_daily_kpis", marts.daily_kpis, fact(Inputs(spark, folder)))
+    f = stored_fact(spark, Inputs(spark, folder), "daily_kpis")
+    return _stored_mart("agg_daily_kpis", marts.daily_kpis, f)
 
 
 def pickup_zone_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup zone, stored and tested against the fact's count."""
     inputs = Inputs(spark, folder)
     zones = dims(spark, inputs)["dim_zone"]
-    return _stored_mart("agg_pickup_zone", lambda f: marts.pickup_zone(f, zones), fact(inputs))
+    f = stored_fact(spark, inputs, "pickup_zone_mart")
+    return _stored_mart("agg_pickup_zone", lambda x: marts.pickup_zone(x, zones), f)
 
 
 def hour_of_week_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup hour and ISO weekday, stored and tested against the fact's count."""
-    return _stored_mart("agg_hour_of_day", marts.hour_of_day, fact(Inputs(spark, folder)))
+    f = stored_fact(spark, Inputs(spark, folder), "hour_of_week_mart")
+    return _stored_mart("agg_hour_of_day", marts.hour_of_day, f)
 
 
 def kpi_preview_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The incremental trip fact on plain Parquet.
 
-The fact lives in a folder partitioned by ``pickup_date``. A trip's key includes
-its pickup time, so a row never moves between date partitions, and a merge only
-has to rewrite the dates it touches.
+The fact lives in a folder partitioned by pickup month (a ``pickup_month``
+folder column, ``yyyy-MM``, that readers do not see), with rows sorted by
+``pickup_date`` inside each file so Parquet row-group statistics still skip
+dates. A trip's key includes its pickup time, so a row never moves between
+month partitions, and a merge only rewrites the months it touches. Months
+match the load cadence: a monthly load or backfill touches one partition.
 
 Loads:
 
@@ -51,6 +54,12 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 MARK_TEXT = "%Y-%m-%d %H:%M:%S.%f"
+PARTITION_COLUMN = "pickup_month"
+
+
+def pickup_month(c="pickup_date"):
+    """The fact's partition value: the pickup's month as ``yyyy-MM``."""
+    return F.date_format(F.col(c), "yyyy-MM")
 
 
 def conform_columns(df: DataFrame, columns) -> DataFrame:
@@ -87,7 +96,7 @@ class DuplicateKeyError(ValueError):
 class FactStore:
     """The fact table at ``path`` with its load log."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "trip_key", partition_col: str = "pickup_date"):
+    def __init__(self, spark: SparkSession, path: str, key: str = "trip_key", partition_col: str = PARTITION_COLUMN):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
@@ -147,16 +156,20 @@ class FactStore:
             return None
         return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in cols])
 
-    def read(self) -> DataFrame:
-        """The stored fact in its declared column order."""
+    def _read_partitioned(self) -> DataFrame:
+        """The stored rows with the partition column, for pruning by month."""
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"no fact has been loaded at {self.path}")
+        full = T.StructType(schema.fields + [T.StructField(self.partition_col, T.StringType(), True)])
         try:
-            df = self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.read.schema(full).parquet(self.path)
         except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames())
+            return self.spark.createDataFrame([], full)
+
+    def read(self) -> DataFrame:
+        """The stored fact in its declared column order."""
+        return self._read_partitioned().select(*self._schema().fieldNames())
 
     def mark(self):
         """The high-water mark: the latest stored ``pickup_at``; None for no or an empty fact.
@@ -175,8 +188,11 @@ class FactStore:
         return self.scan_mark()
 
     def scan_mark(self):
-        """The latest stored ``pickup_at``, computed from the data."""
-        fact = self.read()
+        """The latest stored ``pickup_at``, computed from the data.
+
+        The latest month partition is found first, so only it is scanned for the time.
+        """
+        fact = self._read_partitioned()
         last = fact.agg(F.max(self.partition_col)).first()[0]
         if last is None:
             return None
@@ -197,27 +213,38 @@ class FactStore:
         """Write rows into the fact; returns the latest ``pickup_at`` among them."""
         seen = Observation(f"fact_write_{uuid.uuid4().hex[:8]}")
         df = df.observe(seen, F.max("pickup_at").alias("latest"))
+        if self.partition_col not in df.columns:
+            df = df.withColumn(self.partition_col, pickup_month())
         writer = (
             df.hint("rebalance", self.partition_col)
+            .sortWithinPartitions(self.partition_col, "pickup_date")
             .write.mode(mode)
             .partitionBy(self.partition_col)
         )
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        return seen.get.get("latest")
-
-    def _high_water_after(self, written_latest, before):
-        """The fact's latest pickup after a load that wrote rows up to ``written_latest``.
-
-        Merged rows keep their keys and so their pickup times; a load can only
-        raise the mark. With no earlier record the data decides.
+        try:
+            return True, seen.get.get("latest")
+        except Exception:
+            # No metrics when the optimizer replaced an empty batch by an empty
+            # relation: the latest pickup is then unknown, never guessed.
+            return False, None
+
+    def _high_water_after(self, written, before):
+        """The fact's latest pickup after a load, or None when it is not known for sure.
+
+        ``written`` is (observed, latest pickup among the written rows). Merged
+        rows keep their keys and so their pickup times, so a load can only raise
+        the mark. Without an observation or an earlier record, None makes
+        ``mark()`` read the data instead.
         """
-        if before is None:
-            return written_latest
-        if written_latest is None:
-            return before
-        return max(before, written_latest)
+        observed, latest = written
+        if not observed:
+            return None
+        if before is None or latest is None:
+            return latest if before is None else before
+        return max(before, latest)
 
     def _recorded_high_water(self):
         for r in reversed(self._log()):
@@ -237,8 +264,8 @@ class FactStore:
         columns = [(f.name, f.dataType.simpleString()) for f in batch.schema.fields]
         # A build that dies midway leaves no commit record, so the next run
         # builds again and its overwrite replaces any partial files.
-        latest = self._write(batch, "overwrite")
-        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns, latest)
+        observed, latest = self._write(batch, "overwrite")
+        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns, latest if observed else None)
 
     def append(self, batch: DataFrame, mark) -> None:
         """Append rows that cannot match a stored key (all later than ``mark``)."""
@@ -247,8 +274,8 @@ class FactStore:
         run = uuid.uuid4().hex
         before = self._recorded_high_water()
         self._append_log(run, "append", "started", mark, columns)
-        latest = self._write(rows, "append")
-        self._append_log(run, "append", "committed", mark, columns, self._high_water_after(latest, before))
+        written = self._write(rows, "append")
+        self._append_log(run, "append", "committed", mark, columns, self._high_water_after(written, before))
 
     def upsert(self, batch: DataFrame, staging: str, mark=None) -> None:
         """Merge ``batch`` by key: replace matching stored rows, insert the rest.
@@ -264,10 +291,12 @@ class FactStore:
         if not self.exists():
             self.build(batch)
             return
-        dates = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
-        if not dates:
+        batch = batch.withColumn(self.partition_col, pickup_month())
+        months = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
+        if not months:
             return
-        stored = self._conform(self.read(), columns).where(F.col(self.partition_col).isin(dates))
+        stored = self._read_partitioned().where(F.col(self.partition_col).isin(months))
+        stored = self._conform(stored, columns + [(self.partition_col, "string")])
         kept = stored.join(batch.select(self.key), self.key, "left_anti")
         merged = kept.unionByName(batch)
         merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
@@ -275,8 +304,8 @@ class FactStore:
         run = uuid.uuid4().hex
         before = None if self.pending() is not None else self._recorded_high_water()
         self._append_log(run, "upsert", "started", mark, columns)
-        latest = self._write(staged, "overwrite", dynamic=True)
-        high = self._high_water_after(latest, before) if before is not None else None
+        written = self._write(staged, "overwrite", dynamic=True)
+        high = self._high_water_after(written, before) if before is not None else None
         self._append_log(run, "upsert", "committed", mark, columns, high)
 
 
