@@ -38,10 +38,12 @@ def dim_zone_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_vendor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor dimension as a full-refresh table, its id tested not NULL and unique."""
     return _stored_dim(spark, folder, "dim_vendor", "vendor_id")
 
 
 def dim_rate_code_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate-code dimension as a full-refresh table, its id tested not NULL and unique."""
     return _stored_dim(spark, folder, "dim_rate_code", "rate_code_id")
 
 
@@ -106,59 +108,71 @@ def kpi_preview_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borough_daily_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips and revenue per pickup borough of the zone lookup."""
     inputs = Inputs(spark, folder)
     return marts.borough_daily(fact(inputs), dims(spark, inputs)["dim_zone"])
 
 
 def zone_hour_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone, ISO weekday and hour."""
     return marts.zone_hour_profile(fact(Inputs(spark, folder)))
 
 
 def zone_flow_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup and dropoff zone pair."""
     return marts.zone_flow(fact(Inputs(spark, folder)))
 
 
 def monthly_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month of pickup: trips, revenue, mean fare and card share."""
     inputs = Inputs(spark, folder)
     return marts.monthly_kpis(fact(inputs), dims(spark, inputs)["dim_date"])
 
 
 def weekday_weekend_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday against weekend: days, trips per day, revenue per trip, duration."""
     inputs = Inputs(spark, folder)
     return marts.weekday_weekend(fact(inputs), dims(spark, inputs)["dim_date"])
 
 
 def top_pickup_zones_by_borough_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pickup zones with the most revenue in each borough."""
     inputs = Inputs(spark, folder)
     zone_mart = marts.pickup_zone(fact(inputs), dims(spark, inputs)["dim_zone"])
     return marts.top_zones_by_borough(zone_mart, 5)
 
 
 def payment_mix_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and payment type: name, trips, revenue and share of the day's trips."""
     inputs = Inputs(spark, folder)
     return marts.payment_mix(fact(inputs), dims(spark, inputs)["dim_payment_type"])
 
 
 def revenue_by_vendor_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean fare per vendor and rate code, with their names."""
     inputs = Inputs(spark, folder)
     d = dims(spark, inputs)
     return marts.vendor_rate_revenue(fact(inputs), d["dim_vendor"], d["dim_rate_code"])
 
 
 def dropoff_zone_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips ending in each zone of the lookup, with their revenue."""
     inputs = Inputs(spark, folder)
     return marts.dropoff_zone(fact(inputs), dims(spark, inputs)["dim_zone"])
 
 
 def airport_fee_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: all trips, trips charged an airport fee, the fees' total and share."""
     return marts.airport_fee_daily(fact(Inputs(spark, folder)))
 
 
 def daily_fare_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of fare and duration per day."""
     return marts.daily_quantiles(fact(Inputs(spark, folder)))
 
 
 def zone_duration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate duration quartiles and median distance per pickup zone."""
     return marts.zone_quantiles(fact(Inputs(spark, folder)))
 
 
