@@ -69,20 +69,29 @@ def register_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.partition_counts(bronze.read_bronze_table(spark, table))
 
 
-def publish_staging_views_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Create views stg_yellow_trips and stg_taxi_zones in a new database; count through them."""
+def publish_staging_views_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Create views stg_yellow_trips and stg_taxi_zones in ``database``; count through them.
+
+    The bronze trips and the zone lookup become catalog tables first; the views
+    store no data and read whatever those tables hold when queried. Without a
+    database name a new uniquely named one is created.
+    """
     from tripmart.plans.tables import publish_view
 
     work = new_workspace(spark, "staging_views")
     root = f"{work}/bronze/yellow_taxi"
     bronze.promote(Inputs(spark, folder).trip_records(), root)
-    db = new_database(spark, "staging", work)
+    if database is None:
+        db = new_database(spark, "staging", work)
+    else:
+        db = database
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     table = f"{db}.bronze_yellow_taxi"
     bronze.create_bronze_table(spark, table, root)
     periods = bronze.read_bronze(spark, root).select("year", "month").distinct().collect()
     bronze.register_partitions(spark, table, [(r[0], r[1]) for r in periods])
     zones = f"{db}.taxi_zones"
-    Inputs(spark, folder).taxi_zones().write.format("parquet").saveAsTable(zones)
+    Inputs(spark, folder).taxi_zones().write.mode("overwrite").format("parquet").saveAsTable(zones)
     publish_view(spark, None, db, "stg_yellow_trips", stage_trips_sql(table))
     publish_view(spark, None, db, "stg_taxi_zones", stage_zones_sql(zones))
     counts = [
