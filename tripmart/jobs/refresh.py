@@ -26,8 +26,16 @@ def refresh_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def same_content(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two frames with the same columns."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Multiset equality of two frames with the same columns.
+
+    Each side is first reduced to (distinct row, count): repeats of one row are
+    folded by the partial aggregate, so even a row repeated a third of the table
+    never lands whole in one task, and the comparison sees each row once.
+    """
+    cols = a.columns
+    counted_a = a.groupBy(*cols).count()
+    counted_b = b.select(*cols).groupBy(*cols).count()
+    return counted_a.exceptAll(counted_b).isEmpty() and counted_b.exceptAll(counted_a).isEmpty()
 
 
 def refresh_rerun_idempotent_job(spark: SparkSession, folder: str) -> DataFrame:
