@@ -130,3 +130,22 @@ def test_refresh_stops_before_any_write_without_bronze(spark):
     assert all(s == "skipped" for k, s in steps.items() if k != "require_bronze_partitions")
     with pytest.raises(Exception):
         spark.read.parquet(wh.root).count()
+
+
+def test_staging_view_sees_months_registered_later(spark):
+    from tripmart.jobs.bronze import stage_trips_sql
+    from tripmart.plans.tables import publish_view
+    from tripmart.workspace import new_database
+
+    work = new_workspace(spark, "test_view")
+    root = f"{work}/bronze"
+    bronze_io.promote(bronze(spark, row()), root)
+    db = new_database(spark, "views", work)
+    table = f"{db}.bronze_yellow_taxi"
+    bronze_io.create_bronze_table(spark, table, root)
+    bronze_io.register_partitions(spark, table, [("2024", "01")])
+    publish_view(spark, None, db, "stg_yellow_trips", stage_trips_sql(table))
+    assert spark.sql(f"SELECT count(*) FROM {db}.stg_yellow_trips").first()[0] == 1
+    bronze_io.promote(bronze(spark, row(month="02"), row(month="02", total_amount=9.0)), root)
+    bronze_io.register_partitions(spark, table, [("2024", "02")])
+    assert spark.sql(f"SELECT count(*) FROM {db}.stg_yellow_trips").first()[0] == 3
