@@ -149,3 +149,23 @@ def test_staging_view_sees_months_registered_later(spark):
     bronze_io.promote(bronze(spark, row(month="02"), row(month="02", total_amount=9.0)), root)
     bronze_io.register_partitions(spark, table, [("2024", "02")])
     assert spark.sql(f"SELECT count(*) FROM {db}.stg_yellow_trips").first()[0] == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_bronze_preview_rows_come_from_the_partition(spark, scale):
+    from collections import Counter
+
+    from tests.compare import data_dir
+    from tripmart.jobs.bronze import bronze_preview_job
+    from tripmart.sources.inputs import Inputs
+
+    folder = data_dir(scale)
+    got = bronze_preview_job(spark, folder).collect()
+    part = Inputs(spark, folder).trip_months([("2024", "01")])
+    assert len(got) == min(10, part.count())
+    def key(r):
+        return tuple("nan" if isinstance(v, float) and v != v else v for v in r)
+
+    have = Counter(key(r) for r in part.collect())
+    for r, n in Counter(key(r) for r in got).items():
+        assert have[r] >= n
