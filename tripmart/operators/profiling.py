@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rules import rule_columns
 from tripmart.operators.cleaning import add_trip_key
+from tripmart.operators.combine import side_by_side
 from tripmart.operators.staging import passes_all_rules, valid_trips
 from tripmart.schemas import BRONZE_DATA_COLUMNS, RULE_NAMES, STAGED_COLUMNS
 
@@ -112,7 +113,7 @@ def retention(staged: DataFrame, fact_rows: DataFrame) -> DataFrame:
         F.count_if(~rules["in_partition"]).alias("out_of_period_rows"),
     )
     facts = fact_rows.agg(F.count(F.lit(1)).alias("fact_rows"))
-    return counts.crossJoin(facts).select(
+    return side_by_side(counts, facts).select(
         "bronze_rows",
         "passing_rows",
         "fact_rows",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.combine import side_by_side
 from tripmart.schemas import ACCEPTED_PAYMENT_TYPES, AMOUNT_COMPONENTS
 
 RECONCILE_TOLERANCE = 0.01
@@ -143,7 +144,7 @@ def reconcile_counts(mart_name: str, mart: DataFrame, fact: DataFrame) -> DataFr
     """
     fct = fact.agg(F.count(F.lit(1)).alias("fct_count"))
     total = F.col("total_trips")
-    return mart_count(mart).crossJoin(fct).select(
+    return side_by_side(mart_count(mart), fct).select(
         F.lit(mart_name).alias("mart_name"),
         total,
         "fct_count",
