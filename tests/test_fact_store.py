@@ -102,3 +102,19 @@ def test_mark_comes_from_the_load_log_and_matches_the_data(spark):
     assert s.mark() == s.scan_mark() == dt.datetime(2024, 1, 15, 10, 7)
     _load(s, spark, _at(9))
     assert s.mark() == s.scan_mark() == dt.datetime(2024, 1, 15, 10, 9)
+
+
+def test_loads_record_the_months_they_touch(spark):
+    s = _store(spark)
+    jan, feb = _at(0), row(
+        tpep_pickup_datetime=dt.datetime(2024, 2, 3, 8, 0),
+        tpep_dropoff_datetime=dt.datetime(2024, 2, 3, 8, 30),
+        month="02",
+    )
+    _load(s, spark, jan)
+    assert s.touched_months() == ["2024-01"]
+    _load(s, spark, jan, feb)
+    assert s.touched_months() == ["2024-02"]
+    assert s.read_months(["2024-02"]).count() == 1 and s.read().count() == 2
+    _load(s, spark, jan, feb)
+    assert s.touched_months() in ([], None)

@@ -51,6 +51,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("mark", T.StringType()),
         T.StructField("columns", T.StringType()),
         T.StructField("high_water", T.StringType()),
+        T.StructField("months", T.StringType()),
     ]
 )
 MARK_TEXT = "%Y-%m-%d %H:%M:%S.%f"
@@ -103,6 +104,7 @@ class FactStore:
         self.partition_col = partition_col
         self.log_path = f"{self.path}/{LOG_DIR}"
         self._cached_log = None
+        self._last_months = None
 
     # ----- load log -------------------------------------------------------
     def _log(self) -> list:
@@ -114,8 +116,17 @@ class FactStore:
             self._cached_log = sorted(rows, key=lambda r: r["seq"])
         return self._cached_log
 
-    def _append_log(self, run_id: str, action: str, status: str, mark, columns, high_water=None) -> None:
-        row = (run_id, time.time_ns(), action, status, _text(mark), json.dumps(columns), _text(high_water))
+    def _append_log(self, run_id: str, action: str, status: str, mark, columns, high_water=None, months=None) -> None:
+        row = (
+            run_id,
+            time.time_ns(),
+            action,
+            status,
+            _text(mark),
+            json.dumps(columns),
+            _text(high_water),
+            None if months is None else json.dumps(sorted(months)),
+        )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._cached_log = None
 
@@ -187,6 +198,22 @@ class FactStore:
                 return _time(log[-1]["high_water"])
         return self.scan_mark()
 
+    def touched_months(self):
+        """Months the last load wrote, or None when unknown (test everything then)."""
+        log = self._log()
+        if not log or log[-1]["status"] != "committed" or log[-1]["action"] == "recovered":
+            return None
+        months = log[-1]["months"]
+        return None if months is None else json.loads(months)
+
+    def read_months(self, months) -> DataFrame:
+        """The stored fact restricted to some pickup months (partition pruning)."""
+        return (
+            self._read_partitioned()
+            .where(F.col(self.partition_col).isin(list(months)))
+            .select(*self._schema().fieldNames())
+        )
+
     def scan_mark(self):
         """The latest stored ``pickup_at``, computed from the data.
 
@@ -212,9 +239,12 @@ class FactStore:
     def _write(self, df: DataFrame, mode: str, dynamic: bool = False):
         """Write rows into the fact; returns the latest ``pickup_at`` among them."""
         seen = Observation(f"fact_write_{uuid.uuid4().hex[:8]}")
-        df = df.observe(seen, F.max("pickup_at").alias("latest"))
         if self.partition_col not in df.columns:
             df = df.withColumn(self.partition_col, pickup_month())
+        # A maximum and a set stay right even if a re-run stage reports twice.
+        df = df.observe(
+            seen, F.max("pickup_at").alias("latest"), F.collect_set(self.partition_col).alias("months")
+        )
         writer = (
             df.hint("rebalance", self.partition_col)
             .sortWithinPartitions(self.partition_col, "pickup_date")
@@ -225,10 +255,13 @@ class FactStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
         try:
-            return True, seen.get.get("latest")
+            metrics = seen.get
+            self._last_months = list(metrics.get("months") or [])
+            return True, metrics.get("latest")
         except Exception:
             # No metrics when the optimizer replaced an empty batch by an empty
-            # relation: the latest pickup is then unknown, never guessed.
+            # relation: the latest pickup and months are then unknown, never guessed.
+            self._last_months = None
             return False, None
 
     def _high_water_after(self, written, before):
@@ -265,7 +298,9 @@ class FactStore:
         # A build that dies midway leaves no commit record, so the next run
         # builds again and its overwrite replaces any partial files.
         observed, latest = self._write(batch, "overwrite")
-        self._append_log(uuid.uuid4().hex, "build", "committed", None, columns, latest if observed else None)
+        self._append_log(
+            uuid.uuid4().hex, "build", "committed", None, columns, latest if observed else None, self._last_months
+        )
 
     def append(self, batch: DataFrame, mark) -> None:
         """Append rows that cannot match a stored key (all later than ``mark``)."""
@@ -275,7 +310,9 @@ class FactStore:
         before = self._recorded_high_water()
         self._append_log(run, "append", "started", mark, columns)
         written = self._write(rows, "append")
-        self._append_log(run, "append", "committed", mark, columns, self._high_water_after(written, before))
+        self._append_log(
+            run, "append", "committed", mark, columns, self._high_water_after(written, before), self._last_months
+        )
 
     def upsert(self, batch: DataFrame, staging: str, mark=None) -> None:
         """Merge ``batch`` by key: replace matching stored rows, insert the rest.
@@ -306,7 +343,7 @@ class FactStore:
         self._append_log(run, "upsert", "started", mark, columns)
         written = self._write(staged, "overwrite", dynamic=True)
         high = self._high_water_after(written, before) if before is not None else None
-        self._append_log(run, "upsert", "committed", mark, columns, high)
+        self._append_log(run, "upsert", "committed", mark, columns, high, self._last_months)
 
 
 def incremental_candidates(staged: DataFrame, mark) -> DataFrame:

@@ -113,7 +113,11 @@ def refresh(
         store = warehouse.fact_store(spark)
         load_fact(store, staged, clean_trips, warehouse.path(f"_staging/{uuid.uuid4().hex}"))
         fact = store.read()
-        if not _key_ok(fact, "trip_key"):
+        # Equal keys share a pickup time and so a month: only the months this
+        # load wrote can hold a new NULL or repeated key.
+        touched = store.touched_months()
+        tested = fact if touched is None else store.read_months(touched)
+        if not _key_ok(tested, "trip_key"):
             log.set(FACT, "error", fact.count())
         else:
             warn = _fails(quality.reconcile_amounts(fact))
