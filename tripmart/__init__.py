@@ -4,6 +4,8 @@ Monthly trip files land in a folder, are admitted and written to a bronze table
 partitioned by year and month, cleaned into keyed silver trips, loaded into an
 incremental fact table, summarised into marts and checked by data tests.
 Every step is a DataFrame transformation or a Spark write; see README.md.
-"""
 
-__all__ = ["schemas"]
+Sub-packages: ``functions`` (column expressions), ``sources`` (readers, landing
+and bronze), ``operators`` (DataFrame -> DataFrame steps), ``plans`` (tables,
+the fact store, the refresh), ``streaming`` and ``jobs`` (runnable jobs).
+"""

@@ -186,6 +186,11 @@ def trip_speed_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.speed_outliers(fact(Inputs(spark, folder)))
 
 
+def zone_pair_monthly_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change in trips per origin-destination pair."""
+    return marts.pair_monthly_change(fact(Inputs(spark, folder)))
+
+
 MART_TABLES = ("agg_daily_kpis", "agg_pickup_zone", "agg_hour_of_day")
 DIM_TABLES = ("dim_zone", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date")
 
@@ -341,3 +346,16 @@ FROM (SELECT *, CAST((epoch_us(dropoff_at) - epoch_us(pickup_at)) // 1000000 AS
       FROM ({FACT_SQL}) f) x
 GROUP BY 1, 2
 """
+
+ZONE_PAIR_MONTHLY_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT pickup_location_id, dropoff_location_id, CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month,
+         count(*) AS trips
+  FROM ({FACT_SQL}) f GROUP BY 1, 2, 3)
+SELECT a.pickup_location_id, a.dropoff_location_id, a.pickup_month, a.trips,
+       coalesce(b.trips, 0) AS previous_trips,
+       CASE WHEN coalesce(b.trips, 0) > 0 THEN 100.0 * (a.trips - b.trips) / b.trips END AS change_pct
+FROM m a LEFT JOIN m b
+  ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
+ AND b.pickup_month = CAST(a.pickup_month - INTERVAL 1 MONTH AS DATE)
+"""

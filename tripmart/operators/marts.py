@@ -336,3 +336,34 @@ def speed_outliers(fact: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataF
     return counts.withColumn(
         "fast_pct", F.lit(100.0) * F.col("fast_trips").cast("double") / F.col("trips").cast("double")
     )
+
+
+def pair_monthly_change(fact: DataFrame) -> DataFrame:
+    """Per origin-destination pair and pickup month: trips, the previous month's trips and change.
+
+    The previous calendar month counts 0 when the pair had no trips then; the
+    percentage change is NULL in that case. Both sides of the comparison are
+    monthly aggregates, so the self-join never sees trip-sized input.
+    """
+    month = F.trunc("pickup_date", "month")
+    monthly = fact.groupBy("pickup_location_id", "dropoff_location_id", month.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    previous = monthly.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        F.add_months("pickup_month", 1).alias("pickup_month"),
+        F.col("trips").alias("previous_trips"),
+    )
+    joined = monthly.join(previous, ["pickup_location_id", "dropoff_location_id", "pickup_month"], "left")
+    prev = F.coalesce(F.col("previous_trips"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        "pickup_month",
+        "trips",
+        prev.alias("previous_trips"),
+        F.when(prev > 0, F.lit(100.0) * (F.col("trips") - prev).cast("double") / prev.cast("double")).alias(
+            "change_pct"
+        ),
+    )
