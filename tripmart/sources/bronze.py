@@ -10,6 +10,7 @@ half written when a job died is rewritten whole by the next run.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from tripmart.sources.landing import ADMITTED, admit, list_landing
 # Period of an admitted file, from its name.
 FILE_NAME_PATTERN = r"yellow_tripdata_([0-9]{4})-([0-9]{2})\.parquet$"
 
+# Landing files whose footers are read at the same time when grouping by physical schema.
+FOOTER_READERS = 8
+
 log = logging.getLogger(__name__)
 
 
@@ -138,9 +142,12 @@ def write_admitted(spark: SparkSession, files, root: str, quarantine_dir: str |
     data); each group is one scan. A row's period comes from the name of the
     file it was read from, which admission has already validated.
     """
+    paths = [path for path, _, _ in files]
+    # Footer reads are small jobs; a bounded pool runs them side by side.
+    with ThreadPoolExecutor(max_workers=min(FOOTER_READERS, max(1, len(paths)))) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
     groups: dict = {}
-    for path, _, _ in files:
-        schema = spark.read.parquet(path).schema
+    for path, schema in zip(paths, schemas):
         groups.setdefault(schema.json(), (schema, []))[1].append(path)
     good_parts, bad_parts = [], []
     for schema, paths in groups.values():
