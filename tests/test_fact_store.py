@@ -118,3 +118,18 @@ def test_loads_record_the_months_they_touch(spark):
     assert s.read_months(["2024-02"]).count() == 1 and s.read().count() == 2
     _load(s, spark, jan, feb)
     assert s.touched_months() in ([], None)
+
+
+def test_a_replay_that_dies_is_replayed_once_from_the_earliest_mark(spark):
+    s = _store(spark)
+    _load(s, spark, _at(0))
+    first = s.mark()
+    # Two loads died midway: the original one and a later replay attempt.
+    s._append_log("dead-1", "append", "started", first, s.declared_columns())
+    s._append_log("dead-2", "upsert", "started", first + dt.timedelta(minutes=5), s.declared_columns())
+    assert s.pending()["run_id"] == "dead-1"
+    info = _load(s, spark, _at(0), _at(3), _at(8))
+    assert info["recovered"] is True and s.pending() is None
+    assert sorted(r.pickup_at.minute for r in s.read().collect()) == [0, 3, 8]
+    _load(s, spark, _at(0), _at(3), _at(8), _at(9))
+    assert sorted(r.pickup_at.minute for r in s.read().collect()) == [0, 3, 8, 9]

@@ -137,22 +137,33 @@ class FactStore:
             return None
         return [tuple(c) for c in json.loads(committed[-1]["columns"])]
 
-    def pending(self):
-        """The started-but-uncommitted load, if the last load died midway."""
+    def _unfinished(self) -> list:
         log = self._log()
         done = {r["run_id"] for r in log if r["status"] == "committed"}
-        started = [r for r in log if r["status"] == "started" and r["run_id"] not in done]
-        return started[-1] if started else None
+        return [r for r in log if r["status"] == "started" and r["run_id"] not in done]
+
+    def pending(self):
+        """The unfinished load to replay, if a load died midway.
+
+        When several died (a replay can die too), the one with the earliest
+        mark is returned: replaying from it covers every later one.
+        """
+        started = self._unfinished()
+        if not started:
+            return None
+        return min(started, key=lambda r: (r["mark"] is not None, r["mark"] or ""))
 
     def resolve(self, pending) -> None:
-        """Record that a load which died midway has been replayed to completion.
+        """Record that every load which died midway is covered by a finished replay.
 
-        The replay may have rewritten partitions the dead load touched, so the
+        The replay may have rewritten partitions the dead loads touched, so the
         mark is taken from the data once and recorded again.
         """
         self._cached_log = None
-        self._append_log(pending["run_id"], "recovered", "committed", pending["mark"],
-                         json.loads(pending["columns"]), self.scan_mark())
+        high = self.scan_mark()
+        for r in self._unfinished():
+            self._append_log(r["run_id"], "recovered", "committed", pending["mark"],
+                             json.loads(pending["columns"]), high)
 
     # ----- reading --------------------------------------------------------
     def exists(self) -> bool:
