@@ -191,6 +191,11 @@ def zone_pair_monthly_change_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.pair_monthly_change(fact(Inputs(spark, folder)))
 
 
+def zone_daily_revenue_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone days whose revenue strays far from the zone's trailing four-week median."""
+    return marts.zone_revenue_outliers(fact(Inputs(spark, folder)))
+
+
 MART_TABLES = ("agg_daily_kpis", "agg_pickup_zone", "agg_hour_of_day")
 DIM_TABLES = ("dim_zone", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_date")
 
@@ -359,3 +364,18 @@ FROM m a LEFT JOIN m b
   ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
  AND b.pickup_month = CAST(a.pickup_month - INTERVAL 1 MONTH AS DATE)
 """
+
+ZONE_DAILY_REVENUE_OUTLIERS_SQL = f"""
+WITH d AS (
+  SELECT pickup_location_id, pickup_date, CAST(sum(CAST(total_amount AS {MONEY})) AS DOUBLE) AS revenue
+  FROM ({FACT_SQL}) f GROUP BY 1, 2),
+s AS (
+  SELECT *, quantile_cont(revenue, 0.5) OVER (
+      PARTITION BY pickup_location_id ORDER BY pickup_date
+      RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS trailing_median
+  FROM d)
+SELECT pickup_location_id, pickup_date, revenue, trailing_median,
+       CASE WHEN revenue > 3.0 * trailing_median THEN 'high' ELSE 'low' END AS direction
+FROM s
+WHERE trailing_median > 0 AND (revenue > 3.0 * trailing_median OR revenue < trailing_median / 3.0)
+"""

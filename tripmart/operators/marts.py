@@ -367,3 +367,35 @@ def pair_monthly_change(fact: DataFrame) -> DataFrame:
             "change_pct"
         ),
     )
+
+
+# Days of history a zone's revenue is compared with, and how far it may stray.
+TRAILING_DAYS = 28
+OUTLIER_FACTOR = 3.0
+
+
+def zone_revenue_outliers(fact: DataFrame, days: int = TRAILING_DAYS, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Pickup zone days whose revenue is above ``factor`` times, or below 1/``factor`` of, the
+    zone's median daily revenue over the previous ``days`` days (days without trips do not count).
+
+    The fact is first reduced to one row per zone and day, so the window over a zone's
+    history holds at most one row per day however many trips the zone has.
+    """
+    daily = fact.groupBy("pickup_location_id", "pickup_date").agg(
+        F.sum(F.col("total_amount").cast(MONEY_TYPE)).cast("double").alias("revenue")
+    )
+    history = (
+        Window.partitionBy("pickup_location_id")
+        .orderBy(F.unix_date("pickup_date"))
+        .rangeBetween(-days, -1)
+    )
+    scored = daily.withColumn("trailing_median", F.percentile("revenue", 0.5).over(history))
+    high = F.col("revenue") > factor * F.col("trailing_median")
+    low = F.col("revenue") < F.col("trailing_median") / factor
+    return scored.where(F.col("trailing_median") > 0).where(high | low).select(
+        "pickup_location_id",
+        "pickup_date",
+        "revenue",
+        "trailing_median",
+        F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
+    )
