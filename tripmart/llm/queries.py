@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.llm import minhash, packing
+from tripmart.llm import binary_codes, minhash, packing, top_products
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +21,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by 85 percent or more."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def best_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, in 64ths."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").cast("long"), top_products.whole_numbers(F.col("embedding")).alias("vector")
+    )
+    return top_products.top_products(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of same-label vectors with a cosine of 0.98 or more."""
+    return binary_codes.near_vectors(read_table(spark, folder, "embeddings"), least=0.98)
