@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import binary_codes, minhash, packing, top_products
+from tripmart.llm import (
+    binary_codes,
+    length_histogram,
+    line_templates,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    top_products,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +45,39 @@ def best_products(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of same-label vectors with a cosine of 0.98 or more."""
     return binary_codes.near_vectors(read_table(spark, folder, "embeddings"), least=0.98)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of known formats, and random tokens, in every document."""
+    return secret_scan.find_secrets(read_table(spark, folder, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    documents = read_table(spark, folder, "documents")
+    return line_templates.drop_recurring_lines(documents.select("doc_id", "text"))
+
+
+def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents per token length, with what every context limit keeps."""
+    documents = read_table(spark, folder, "documents")
+    return length_histogram.length_histogram(length_histogram.token_lengths(documents))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading of a document in a mix where no source repeats more than twice."""
+    return mixing.mixed(read_table(spark, folder, "documents"), most_repeats=2.0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labels."""
+    documents = read_table(spark, folder, "documents")
+    model = quality.fitted(documents, read_table(spark, folder, "labels"))
+    return quality.quality_scores(documents, model)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    return toxicity.toxicity_scores(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    )
