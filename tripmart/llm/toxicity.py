@@ -23,8 +23,11 @@ from tripmart.llm.scratch import stored
 #: Most labelled documents of each label that the model is fitted on, and its vocabulary.
 SAMPLE_ROWS = 6_000
 VOCABULARY = 4_096
-#: Toxic documents of the sample that must use a word before it can count against others.
+#: Toxic documents of different lengths that must use a word before it can count against
+#: others. Copies of one document have one length and prove little.
 LEAST_DOCUMENTS = 5
+#: A term this many times likelier in toxic documents is enough on its own.
+SUFFICIENT = 20
 TOXIC = 0.7
 
 #: Neutral names for groups of people, in sets whose members can stand for each other.
@@ -112,20 +115,30 @@ def learned_terms(texts: DataFrame) -> tuple[dict[str, float], float]:
     used = stored(numbered.mapInArrow(scan, "row long, label int, terms array<string>"))
     sizes = {r["label"]: r["count"] for r in used.groupBy("label").count().collect()}
     toxic, clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
-    # How much likelier a toxic document is to use a term, each count one half higher.
-    lift = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
+    # How much likelier a toxic document is to use a term. A term seen in no clean document
+    # may still be in 3 of as many others (the upper end of its 95 % interval).
+    lift = F.log(F.col("toxic") / toxic) - F.log((F.col("clean") + 3) / clean)
+    length = F.floor(F.size("terms") / 10)
     telling = (
-        used.select("label", F.explode("terms").alias("term"))
+        used.select("label", length.alias("length"), F.explode("terms").alias("term"))
+        .groupBy("term", "label", "length")
+        .agg(F.count("*").alias("found"))
         .groupBy("term")
-        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-        .filter(F.col("toxic") >= LEAST_DOCUMENTS)
+        .agg(
+            F.sum(F.when(F.col("label") == 1, F.col("found")).otherwise(0)).alias("toxic"),
+            F.sum(F.when(F.col("label") == 0, F.col("found")).otherwise(0)).alias("clean"),
+            F.count_if(F.col("label") == 1).alias("lengths"),
+        )
+        .filter(F.col("lengths") >= LEAST_DOCUMENTS)
         .withColumn("lift", lift)
-        .filter(F.col("lift") > 1)
+        .filter(F.col("lift") > 0.5)
         .orderBy(F.desc(F.col("lift") * F.col("toxic")), "term")
         .limit(VOCABULARY)
     )
     identities = [name for group in IDENTITIES for name in group]
-    names = list(dict.fromkeys([r["term"] for r in telling.collect()] + identities))
+    found = telling.collect()
+    names = list(dict.fromkeys([r["term"] for r in found] + identities))
+    alone = [[i] for i, r in enumerate(found) if r["lift"] >= np.log(SUFFICIENT)]
     place = {name: i for i, name in enumerate(names)}
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +149,8 @@ def learned_terms(texts: DataFrame) -> tuple[dict[str, float], float]:
             )
 
     rows = used.mapInArrow(known, "label int, found array<int>").toPandas()
-    weights, bias = fit_terms(names, rows["found"].tolist(), rows["label"].to_numpy(dtype=float))
+    labels = np.concatenate([rows["label"].to_numpy(dtype=float), np.ones(len(alone) if len(sizes) > 1 else 0)])
+    weights, bias = fit_terms(names, rows["found"].tolist() + alone[: len(labels) - len(rows)], labels)
     return {name: float(w) for name, w in zip(names, weights) if w}, bias
 
 
