@@ -1,12 +1,14 @@
 """The incremental fact: marks, appends, merges, new columns and crash recovery."""
 
 import datetime as dt
+import time
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bronze, row
+from tripmart.functions.keys import surrogate_key
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.fact import DuplicateKeyError, FactStore, load_fact
@@ -133,3 +135,45 @@ def test_a_replay_that_dies_is_replayed_once_from_the_earliest_mark(spark):
     assert sorted(r.pickup_at.minute for r in s.read().collect()) == [0, 3, 8]
     _load(s, spark, _at(0), _at(3), _at(8), _at(9))
     assert sorted(r.pickup_at.minute for r in s.read().collect()) == [0, 3, 8, 9]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_process_time_zone_does_not_move_the_mark(spark, monkeypatch, zone):
+    s = _store(spark)
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        _load(s, spark, _at(0), _at(5))
+        _load(s, spark, _at(0), _at(5), _at(60))
+        assert s.read().count() == 3
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_skipped_hour_of_the_session_zone_keeps_keys_apart(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-10 02:30:00', timestamp_ntz'2024-03-10 03:30:00')) t")
+        assert times.select(surrogate_key(times, ["t"])).distinct().count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_upsert_that_died_during_the_swap_is_finished(spark, monkeypatch):
+    s = _store(spark)
+    _load(s, spark, _at(0), _at(5))
+
+    def dies(df, mode, dynamic=False):
+        # The stored month's rows are already gone when the job ends.
+        month = df.limit(0).drop("pickup_month")
+        month.write.mode("overwrite").parquet(f"{s.path}/pickup_month=2024-01")
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(s, "_write", dies)
+    with pytest.raises(RuntimeError):
+        s.upsert(clean_trips(stage_trips(bronze(spark, _at(0, passenger_count=3)))), s.path + "_up")
+    again = FactStore(spark, s.path)
+    _load(again, spark, _at(0), _at(5), _at(9))
+    assert sorted(r.passenger_count for r in again.read().collect()) == [1, 1, 3]

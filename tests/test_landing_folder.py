@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tripmart.streaming.landing import run_ingest_stream
 from tripmart.schemas import BRONZE_COLUMNS
 from tripmart.sources.bronze import ingest_landing, read_bronze
 from tripmart.workspace import new_workspace
@@ -69,3 +70,44 @@ def test_ingest_conforms_drift_and_skips_bad_files(spark):
     assert read_bronze(spark, root).columns == BRONZE_COLUMNS
     bad = spark.read.parquet(quarantine).collect()
     assert len(bad) == 1 and list(bad[0].bad_columns) == ["passenger_count"]
+
+
+def test_unreadable_file_between_two_good_ones(spark):
+    work = new_workspace(spark, "test_truncated")
+    landing, root = f"{work}/landing", f"{work}/bronze"
+    os.makedirs(_local(landing), exist_ok=True)
+    for month in ("01", "02", "03"):
+        path = _local(f"{landing}/yellow_tripdata_2024-{month}.parquet")
+        pq.write_table(_drifted_table([1.0, 1.5]), path)
+        if month == "02":  # a cut-off delivery made up for the test
+            os.truncate(path, os.path.getsize(path) // 2)
+    pq.write_table(_drifted_table([1.0]), _local(f"{landing}/yellow_tripdata_2024-07 (1).parquet"))
+    report = {r.object_key: r.status for r in ingest_landing(spark, landing, root).collect()}
+    assert report == {
+        "landing/yellow_tripdata_2024-01.parquet": "admitted",
+        "landing/yellow_tripdata_2024-02.parquet": "skip_unreadable",
+        "landing/yellow_tripdata_2024-03.parquet": "admitted",
+        "landing/yellow_tripdata_2024-07 (1).parquet": "skip_invalid_key",
+    }
+    run_ingest_stream(spark, landing, f"{work}/streamed", f"{work}/checkpoint")
+    for folder in (root, f"{work}/streamed"):
+        for _ in range(2):  # a replay changes nothing
+            assert sorted(r.month for r in read_bronze(spark, folder).collect()) == ["01", "03"]
+            assert spark.read.parquet(f"{folder}_quarantine").count() == 2
+            ingest_landing(spark, landing, folder)
+
+
+def test_month_delivered_again_without_good_rows_ends_empty(spark):
+    work = new_workspace(spark, "test_redelivery")
+    landing, root = f"{work}/landing", f"{work}/bronze"
+    os.makedirs(_local(landing), exist_ok=True)
+    path = _local(f"{landing}/yellow_tripdata_2024-05.parquet")
+    for counts, good, bad in (([1.0, 2.0], 2, 0), ([1.5], 0, 1), ([3.0], 1, 0)):
+        pq.write_table(_drifted_table(counts), path)
+        ingest_landing(spark, landing, root)
+        assert read_bronze(spark, root).count() == good
+        assert _quarantined(spark, root) == bad
+
+
+def _quarantined(spark, root):
+    return spark.read.schema("vendorid int").parquet(f"{root}_quarantine").count()

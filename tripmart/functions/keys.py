@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 from tripmart.schemas import KEY_COLUMNS
 
 NULL_MARKER = "_null_"
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def key_text(c: Column, data_type: T.DataType) -> Column:
     """The text a value contributes to a surrogate key."""
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        text = F.date_format(c, TIMESTAMP_TEXT)
+        # ``date_format`` would move a zoneless time that the session's zone skips.
+        plain = c.cast("string")
+        text = F.concat(F.substring(plain, 1, 19), F.lit("."), F.rpad(F.substring(plain, 21, 6), 6, "0"))
     elif isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
         # NaN and infinities have no two-decimal form; they keep their plain text.
         text = F.coalesce(c.try_cast("decimal(38,2)").cast("string"), c.cast("string"))

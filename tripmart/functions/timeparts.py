@@ -10,6 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def zoneless(time) -> Column:
+    """A literal for a naive ``datetime``. ``F.lit`` would read it in the process's time zone."""
+    text = None if time is None else time.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 

@@ -23,7 +23,9 @@ underscore) records each load's mark and the fact's declared columns before
 data is written, and a commit record afterwards. A load that died midway leaves
 a started record without a commit; the next load re-runs from that recorded
 mark as a merge, which rewrites the partly written partitions whole. So a crash
-neither loses rows behind an advanced mark nor doubles them. The declared
+neither loses rows behind an advanced mark nor doubles them. An upsert that died
+while its partitions were swapped is finished from its complete staging folder,
+which its record names. The declared
 columns let a newer model add columns: stored files lacking one read it as NULL.
 """
 
@@ -39,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tripmart.functions.timeparts import zoneless
 from tripmart.operators.cleaning import fact_rows
 
 LOG_DIR = "_load_log"
@@ -52,6 +55,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("columns", T.StringType()),
         T.StructField("high_water", T.StringType()),
         T.StructField("months", T.StringType()),
+        T.StructField("staging", T.StringType()),
     ]
 )
 MARK_TEXT = "%Y-%m-%d %H:%M:%S.%f"
@@ -116,7 +120,7 @@ class FactStore:
             self._cached_log = sorted(rows, key=lambda r: r["seq"])
         return self._cached_log
 
-    def _append_log(self, run_id: str, action: str, status: str, mark, columns, high_water=None, months=None) -> None:
+    def _append_log(self, run_id: str, action: str, status: str, mark, columns, high_water=None, months=None, staging=None) -> None:
         row = (
             run_id,
             time.time_ns(),
@@ -126,6 +130,7 @@ class FactStore:
             json.dumps(columns),
             _text(high_water),
             None if months is None else json.dumps(sorted(months)),
+            staging,
         )
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         self._cached_log = None
@@ -332,7 +337,11 @@ class FactStore:
         merged partitions are first written to ``staging`` (which cuts the plan
         from the fact's files), then swapped in with a dynamic overwrite.
         """
+        self.finish_swaps()
         batch = fact_rows(batch)
+        schema = batch.schema
+        batch.write.mode("overwrite").parquet(f"{staging}/batch")
+        batch = self.spark.read.schema(schema).parquet(f"{staging}/batch")
         self.assert_unique_keys(batch)
         columns = self._columns_after(batch)
         batch = self._conform(batch, columns)
@@ -347,15 +356,30 @@ class FactStore:
         stored = self._conform(stored, columns + [(self.partition_col, "string")])
         kept = stored.join(batch.select(self.key), self.key, "left_anti")
         merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
-        staged = self.spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
+        merged.write.mode("overwrite").partitionBy(self.partition_col).parquet(f"{staging}/merged")
         run = uuid.uuid4().hex
         before = None if self.pending() is not None else self._recorded_high_water()
-        self._append_log(run, "upsert", "started", mark, columns)
+        self._append_log(run, "upsert", "started", mark, columns, staging=f"{staging}/merged")
+        self._swap(run, f"{staging}/merged", mark, columns, before)
+
+    def _swap(self, run: str, merged: str, mark, columns, before=None) -> None:
+        """Replace the months in the complete folder ``merged`` by its rows; record the commit."""
+        names = [n for n, _ in columns] + [self.partition_col]
+        schema = ", ".join(f"`{n}` {t}" for n, t in [*columns, (self.partition_col, "string")])
+        staged = self.spark.read.schema(schema).parquet(merged).select(*names)
         written = self._write(staged, "overwrite", dynamic=True)
         high = self._high_water_after(written, before) if before is not None else None
         self._append_log(run, "upsert", "committed", mark, columns, high, self._last_months)
 
+    def finish_swaps(self) -> None:
+        """Finish upserts that died while their months were being replaced.
+
+        Repeating the replacement is harmless: it writes the same months whole.
+        """
+        for r in self._unfinished():
+            if r["staging"]:
+                self._swap(r["run_id"], r["staging"], _time(r["mark"]), [tuple(c) for c in json.loads(r["columns"])])
+
 
 def incremental_candidates(staged: DataFrame, mark) -> DataFrame:
     """Staged rows that can still pass the mark, pruned before any keying.
@@ -368,7 +392,7 @@ def incremental_candidates(staged: DataFrame, mark) -> DataFrame:
         return staged
     period = F.col("partition_year") * 100 + F.col("partition_month")
     return staged.where(
-        (period >= mark.year * 100 + mark.month) & (F.col("pickup_at") > F.lit(mark))
+        (period >= mark.year * 100 + mark.month) & (F.col("pickup_at") > zoneless(mark))
     )
 
 
@@ -379,6 +403,7 @@ def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> di
     the mark. If the previous run died midway, this run replays from that run's
     recorded mark as a merge. Returns the mark used and whether it recovered.
     """
+    store.finish_swaps()
     pending = store.pending()
     if pending is not None:
         mark = _time(pending["mark"])
@@ -399,4 +424,4 @@ def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> di
 
 def after_mark(clean: DataFrame, mark) -> DataFrame:
     """Clean trips strictly later than the mark; every trip when there is no mark."""
-    return clean if mark is None else clean.where(F.col("pickup_at") > F.lit(mark))
+    return clean if mark is None else clean.where(F.col("pickup_at") > zoneless(mark))

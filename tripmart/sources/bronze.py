@@ -26,6 +26,9 @@ FILE_NAME_PATTERN = r"yellow_tripdata_([0-9]{4})-([0-9]{2})\.parquet$"
 # Landing files whose footers are read at the same time when grouping by physical schema.
 FOOTER_READERS = 8
 
+#: Status of a file with an admissible name that is not a Parquet file, or not a whole one.
+UNREADABLE = "skip_unreadable"
+
 log = logging.getLogger(__name__)
 
 
@@ -44,14 +47,14 @@ def read_bronze_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*BRONZE_COLUMNS)
 
 
-def promote(rows: DataFrame, root: str) -> None:
+def promote(rows: DataFrame, root: str, columns=BRONZE_COLUMNS) -> None:
     """Write bronze rows into their year/month partitions, replacing only those months.
 
     The rebalance lets adaptive execution split a month holding a large share
     of the rows over several tasks and files instead of one.
     """
     (
-        rows.select(*BRONZE_COLUMNS)
+        rows.select(*columns)
         .hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -125,30 +128,56 @@ def ingest_landing(
         if r["status"] != ADMITTED:
             log.warning("skipped landing file %s: %s", r["object_key"], r["status"])
     admitted = [r for r in decided if r["status"] == ADMITTED]
+    unreadable: set = set()
     if admitted:
-        write_admitted(spark, [(r["path"], r["year"], r["month"]) for r in admitted], root, quarantine_dir)
+        files = [(r["path"], r["year"], r["month"]) for r in admitted]
+        unreadable = write_admitted(spark, files, root, quarantine_dir)
         if table is not None:
-            register_partitions(spark, table, [(r["year"], r["month"]) for r in admitted])
+            periods = [(y, m) for path, y, m in files if path not in unreadable]
+            register_partitions(spark, table, periods)
     return spark.createDataFrame(
-        [(r["object_key"], r["status"], r["year"], r["month"]) for r in decided],
+        [
+            (r["object_key"], UNREADABLE if r["path"] in unreadable else r["status"], r["year"], r["month"])
+            for r in decided
+        ],
         "object_key string, status string, year string, month string",
     )
 
 
-def write_admitted(spark: SparkSession, files, root: str, quarantine_dir: str | None = None) -> None:
+def _schema_or_none(spark: SparkSession, path: str):
+    """A file's physical schema from its footer; None if it can't be read."""
+    try:
+        return spark.read.parquet(path).schema
+    except Exception as error:  # whatever is wrong with one file must not stop the others
+        log.warning("skipped landing file %s: %s (%s)", path, UNREADABLE, str(error).split("\n")[0][:200])
+        return None
+
+
+def write_admitted(spark: SparkSession, files, root: str, quarantine_dir: str | None = None) -> set:
     """Conform and promote admitted files [(path, year, month)] in one write.
 
     Files are grouped by physical schema (read from their footers, not their
     data); each group is one scan. A row's period comes from the name of the
     file it was read from, which admission has already validated.
+
+    Rows with a count that is not whole go to ``quarantine_dir`` (by default
+    the bronze folder's name with ``_quarantine``), partitioned like bronze. Both folders
+    end with exactly the delivered rows of each month, also when a month is
+    delivered again or has none. Returns the paths of files that can't be read; they are
+    logged and leave their month as it was.
     """
     paths = [path for path, _, _ in files]
     # Footer reads are small jobs; a bounded pool runs them side by side.
     with ThreadPoolExecutor(max_workers=min(FOOTER_READERS, max(1, len(paths)))) as pool:
-        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+        schemas = dict(zip(paths, pool.map(lambda p: _schema_or_none(spark, p), paths)))
+    unreadable = {path for path, schema in schemas.items() if schema is None}
+    periods = {(y, m) for path, y, m in files if path not in unreadable}
     groups: dict = {}
-    for path, schema in zip(paths, schemas):
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    for path, schema in schemas.items():
+        if schema is not None:
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    if not groups:
+        return unreadable
     good_parts, bad_parts = [], []
     for schema, paths in groups.values():
         raw = spark.read.schema(schema).parquet(*paths)
@@ -161,6 +190,29 @@ def write_admitted(spark: SparkSession, files, root: str, quarantine_dir: str |
         )
         good_parts.append(good)
         bad_parts.append(bad)
-    promote(union_all(good_parts), root)
-    if quarantine_dir is not None:
-        union_all(bad_parts).write.mode("append").parquet(quarantine_dir)
+    good, bad = union_all(good_parts), union_all(bad_parts)
+    promote(good, root)
+    _empty_months(good.select(*BRONZE_COLUMNS), root, periods)
+    quarantine_dir = quarantine_dir or f"{root.rstrip('/')}_quarantine"
+    promote(bad, quarantine_dir, bad.columns)
+    _empty_months(bad, quarantine_dir, periods & _months(spark, quarantine_dir))
+    return unreadable
+
+
+def _months(spark: SparkSession, root: str) -> set:
+    """The (year, month) partitions with rows under ``root``."""
+    try:
+        stored = spark.read.schema("year string, month string").parquet(root)
+    except AnalysisException:
+        return set()
+    return {tuple(r) for r in stored.distinct().collect()}
+
+
+def _empty_months(rows: DataFrame, root: str, periods: set) -> None:
+    """Leave the months of ``periods`` that ``rows`` has no row for without any."""
+    if not periods:
+        return
+    filled = {tuple(r) for r in rows.select("year", "month").distinct().collect()}
+    for year, month in sorted(periods - filled):
+        nothing = rows.sparkSession.createDataFrame([], rows.drop("year", "month").schema)
+        nothing.write.mode("overwrite").parquet(f"{root.rstrip('/')}/year={year}/month={month}")
