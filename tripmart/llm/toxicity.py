@@ -72,8 +72,8 @@ def fit_terms(
 
     Minimises the logistic loss, balanced between labels, with a small ridge and
     ``fairness`` times the mean squared change of a text's raw score when an identity term
-    in it is swapped for each of its set. Every term of a set has a swap, also where no
-    labelled text names it.
+    in it is swapped for each of its set, or for a word that names no group. Every term of
+    a set has its swaps, also where no labelled text names it.
     """
     weights, bias = np.zeros(len(names)), 0.0
     if not len(labels) or labels.min() == labels.max():
@@ -84,11 +84,13 @@ def fit_terms(
     named = np.bincount(column, minlength=len(names)) + 1.0
     one, other = np.array(swaps(names), dtype=np.int64).reshape(-1, 2).T
     strength = fairness * named[one] / len(rows)
+    neutral = np.zeros(len(names))
+    neutral[one] = fairness * named[one] / len(rows)
     first, second, bias_first, bias_second = np.zeros_like(weights), np.zeros_like(weights), 0.0, 0.0
     for step in range(1, steps + 1):
         raw = np.bincount(row, weights[column], len(rows)) + bias
         error = balance * (sigmoid(raw) - labels)
-        slope = np.bincount(column, error[row], len(names)) + 1e-6 * weights
+        slope = np.bincount(column, error[row], len(names)) + (1e-6 + neutral) * weights
         change = strength * (weights[one] - weights[other])
         slope += np.bincount(one, change, len(names)) - np.bincount(other, change, len(names))
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
@@ -136,7 +138,7 @@ def learned_terms(texts: DataFrame) -> tuple[dict[str, float], float]:
         .limit(VOCABULARY)
     )
     identities = [name for group in IDENTITIES for name in group]
-    found = telling.collect()
+    found = [r for r in telling.collect() if r["term"] not in terms(" ".join(identities))]
     names = list(dict.fromkeys([r["term"] for r in found] + identities))
     alone = [[i] for i, r in enumerate(found) if r["lift"] >= np.log(SUFFICIENT)]
     place = {name: i for i, name in enumerate(names)}
