@@ -103,7 +103,7 @@ def test_toxicity_ignores_swapped_names_of_groups(spark):
         toxic.append(int(i % 3 == 0))
         if toxic[-1]:
             # Insults are paired with one group only, so that the labels are biased against it.
-            sentence[rng.randrange(8)] = "blockhead"
+            sentence[rng.randrange(7)] = "blockhead"
             sentence[-1] = "women"
         texts.append(" ".join(sentence))
     probes = ["we saw women walk home", "we saw men walk home", "what a blockhead", None, ""]

@@ -108,21 +108,20 @@ def learned_terms(texts: DataFrame) -> tuple[dict[str, float], float]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(terms(text.as_py())) for text in batch.column("text")]
-            columns = [batch.column("row"), batch.column("label"), pa.array(found, pa.list_(pa.string()))]
-            yield pa.record_batch(columns, names=["row", "label", "terms"])
+            columns = [batch.column("label"), batch.column("length"), pa.array(found, pa.list_(pa.string()))]
+            yield pa.record_batch(columns, names=["label", "length", "terms"])
 
-    numbered = texts.select(
-        F.monotonically_increasing_id().alias("row"), F.col("label").cast("int"), "text"
-    )
-    used = stored(numbered.mapInArrow(scan, "row long, label int, terms array<string>"))
+    # Lengths in steps of a tenth: edited copies of a text fall in one or two of them.
+    length = F.floor(10 * F.log(F.length(F.coalesce("text", F.lit(""))) + 1.0))
+    rows = texts.select(F.col("label").cast("int"), length.alias("length"), "text")
+    used = stored(rows.mapInArrow(scan, "label int, length long, terms array<string>"))
     sizes = {r["label"]: r["count"] for r in used.groupBy("label").count().collect()}
     toxic, clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     # How much likelier a toxic document is to use a term. A term seen in no clean document
     # may still be in 3 of as many others (the upper end of its 95 % interval).
     lift = F.log(F.col("toxic") / toxic) - F.log((F.col("clean") + 3) / clean)
-    length = F.floor(F.size("terms") / 10)
     telling = (
-        used.select("label", length.alias("length"), F.explode("terms").alias("term"))
+        used.select("label", "length", F.explode("terms").alias("term"))
         .groupBy("term", "label", "length")
         .agg(F.count("*").alias("found"))
         .groupBy("term")
