@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.encoding import broadcast_ranks, encoding
+from tripmart.llm.scratch import stored
 
 #: Lengths summed together first, so that no task sees more than this many rows.
 BLOCK = 4096
@@ -40,8 +41,11 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     document is cut to this length.
     """
     counted = lengths.groupBy("length").agg(F.count("*").alias("documents"))
-    counted = counted.withColumns(
-        {"tokens": F.col("documents") * F.col("length"), "block": F.floor(F.col("length") / BLOCK)}
+    # Stored, as two sums read it: otherwise every text would be encoded twice.
+    counted = stored(
+        counted.withColumns(
+            {"tokens": F.col("documents") * F.col("length"), "block": F.floor(F.col("length") / BLOCK)}
+        )
     )
     blocks = counted.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
