@@ -33,3 +33,15 @@ def elapsed_minutes(start, end) -> Column:
 def iso_weekday(ts) -> Column:
     """ISO day of week, Monday 1 to Sunday 7 (``dayofweek`` would give Sunday 1)."""
     return (F.weekday(_col(ts)) + F.lit(1)).cast("int")
+
+
+def minute_start(ts) -> Column:
+    """The first instant of the timestamp's minute (``date_trunc`` would consult the time zone)."""
+    zero = F.lit(0)
+    return _col(ts) - F.make_dt_interval(zero, zero, zero, F.extract(F.lit("SECOND"), _col(ts)))
+
+
+def hour_start(ts) -> Column:
+    """The first instant of the timestamp's clock hour, without a time zone."""
+    zero = F.lit(0)
+    return minute_start(ts) - F.make_dt_interval(zero, zero, F.minute(_col(ts)))

@@ -20,6 +20,12 @@ def admission_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return landing.admission_summary(Inputs(spark, folder).landing_events())
 
 
+def reconcile_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Months delivered but never loaded, and loaded months that no delivery explains."""
+    inputs = Inputs(spark, folder)
+    return landing.reconcile_deliveries(inputs.landing_events(), inputs.trip_records())
+
+
 def all_null_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze data columns NULL in every row of a partition."""
     return profiling.all_null_columns(Inputs(spark, folder).trip_records())
@@ -179,6 +185,18 @@ SELECT CAST(date_trunc('month', event_time) AS DATE) AS arrival_month, status,
 FROM ({_DECIDED_SQL}) x GROUP BY 1, 2
 """
 
+RECONCILE_DELIVERIES_SQL = f"""
+WITH d AS (
+  SELECT regexp_extract(object_key, '{_KEY_RE}', 1) AS year, regexp_extract(object_key, '{_KEY_RE}', 2) AS month,
+         count(DISTINCT event_id) AS deliveries, max(event_time) AS last_delivered_at
+  FROM ({_DECIDED_SQL}) x WHERE status = 'admitted' GROUP BY 1, 2),
+b AS (SELECT year, month, count(*) AS bronze_rows FROM trip_records GROUP BY 1, 2)
+SELECT year, month, coalesce(deliveries, 0) AS deliveries, last_delivered_at, coalesce(bronze_rows, 0) AS bronze_rows,
+       CASE WHEN bronze_rows IS NULL THEN 'not_loaded' WHEN deliveries IS NULL THEN 'not_announced'
+            ELSE 'loaded' END AS status
+FROM d FULL JOIN b USING (year, month)
+"""
+
 _DATA_COLUMNS = [
     "vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
     "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "fare_amount",

@@ -229,6 +229,11 @@ def write_marts(spark: SparkSession, folder: str, database: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def busy_taxis_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis that carry passengers at the same time, per clock hour."""
+    return marts.busy_taxis(fact(Inputs(spark, folder)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above; see tripmart.jobs.common.
 
@@ -379,3 +384,17 @@ SELECT pickup_location_id, pickup_date, revenue, trailing_median,
 FROM s
 WHERE trailing_median > 0 AND (revenue > 3.0 * trailing_median OR revenue < trailing_median / 3.0)
 """
+
+BUSY_TAXIS_HOURLY_SQL = f"""
+WITH h AS (
+  SELECT trip_key, pickup_at, dropoff_at,
+         unnest(generate_series(date_trunc('hour', pickup_at), dropoff_at - INTERVAL 1 MICROSECOND,
+                                INTERVAL 1 HOUR)) AS hour_start
+  FROM ({FACT_SQL}) f),
+n AS (
+  SELECT a.hour_start, a.trip_key, count(*) AS together
+  FROM h a JOIN h b ON a.hour_start = b.hour_start
+   AND b.pickup_at <= greatest(a.pickup_at, a.hour_start) AND b.dropoff_at > greatest(a.pickup_at, a.hour_start)
+  GROUP BY 1, 2)
+SELECT hour_start, count(*) AS trips, max(together) AS peak_trips FROM n GROUP BY 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import MONEY_TYPE, money_sum
+from tripmart.functions.timeparts import hour_start, minute_start
 
 CARD_PAYMENT = 1
 
@@ -399,3 +400,36 @@ def zone_revenue_outliers(fact: DataFrame, days: int = TRAILING_DAYS, factor: fl
         "trailing_median",
         F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
     )
+
+
+def busy_taxis(fact: DataFrame) -> DataFrame:
+    """Per clock hour: the trips under way at any time in it, and the most at one instant.
+
+    A trip is under way from its pickup until just before its dropoff, and counts in
+    every hour it touches. Changes are summed per instant and then per minute, so no
+    task sorts more than the instants of one minute, however busy the hour.
+    """
+    last = hour_start(F.col("dropoff_at") - F.expr("INTERVAL '0.000001' SECOND"))
+    hours = F.sequence(hour_start("pickup_at"), last, F.expr("INTERVAL '1' HOUR"))
+    under_way = fact.select("pickup_at", "dropoff_at", F.explode(hours).alias("hour_start"))
+    begins = F.struct(F.greatest("pickup_at", "hour_start").alias("at"), F.lit(1).alias("change"))
+    ends = F.struct(F.col("dropoff_at").alias("at"), F.lit(-1).alias("change"))
+    ends_now = F.col("dropoff_at") < F.col("hour_start") + F.expr("INTERVAL '1' HOUR")
+    instants = (
+        under_way.select("hour_start", F.inline(F.when(ends_now, F.array(begins, ends)).otherwise(F.array(begins))))
+        .groupBy("hour_start", minute_start("at").alias("minute"), "at")
+        .agg(F.count_if(F.col("change") > 0).alias("trips"), F.sum("change").alias("change"))
+    )
+    within = Window.partitionBy("hour_start", "minute").orderBy("at")
+    minutes = (
+        instants.withColumn("running", F.sum("change").over(within))
+        .groupBy("hour_start", "minute")
+        .agg(F.sum("trips").alias("trips"), F.sum("change").alias("change"), F.max("running").alias("highest"))
+    )
+    earlier = Window.partitionBy("hour_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return (
+        minutes.withColumn("peak", before + F.col("highest"))
+        .groupBy("hour_start")
+        .agg(F.sum("trips").alias("trips"), F.max("peak").alias("peak_trips"))
+    )

@@ -131,3 +131,18 @@ def preview(df: DataFrame, n: int, order_by=None) -> DataFrame:
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def vendor_meter_drift(staged: DataFrame) -> DataFrame:
+    """Per vendor and delivered month: trips, and the share of them failing each rule.
+
+    Trips without a vendor form a group of their own. A share that rises from one month
+    to the next points at meters that misreport.
+    """
+    shares = [
+        (F.count_if(~passed) / F.count(F.lit(1))).alias(FAILURE_NAMES[rule].replace("fail_", "share_"))
+        for rule, passed in rule_columns().items()
+    ]
+    return staged.groupBy("vendor_id", "partition_year", "partition_month").agg(
+        F.count(F.lit(1)).alias("trips"), *shares
+    )
