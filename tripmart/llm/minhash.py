@@ -4,16 +4,17 @@ One-permutation signatures with optimal densification are cut into bands; docume
 that agree on a band share a bucket. A bucket gives star-shaped candidates only: each
 member against a few centres, the members that share most buckets with others (in a
 group of edited copies, those closest to the original). Candidates are confirmed on
-whole shingle sets, so no link is wrong; how rarely one is missed is measured in the
-tests.
+whole shingle sets, so no link is wrong. Buckets that still hold several groups then get
+new stars around members outside their largest group, until that adds no link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -64,27 +65,73 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(scan, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of ``set_key`` to compare, from ``sets(set_key, bands)``."""
-    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """``(bucket, set_key, n_shingles, members)`` for each bucket with two or more ``members``."""
+    members = sets.select("set_key", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stored(members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
-    members = stored(members.join(shared, "bucket"))
+    return stored(members.join(shared, "bucket"))
+
+
+def central_members(members: DataFrame) -> DataFrame:
+    """``(bucket, centre)``: the members of each bucket that share most buckets with others."""
     company = stored(members.groupBy("set_key").agg(F.sum("members").alias("company")))
-    members = stored(members.drop("members").join(company, "set_key"))
-    best = F.max(F.struct("company", "set_key")).getField("set_key")
-    centres = stored(
-        members.groupBy("bucket", F.pmod(F.xxhash64("set_key"), F.lit(CENTRES)).alias("share"))
-        .agg(best.alias("centre"))
-        .drop("share")
+    best = F.max(F.struct("company", "set_key", "n_shingles", "root"))
+    return _centres(stored(members.drop("members").join(company, "set_key")), F.xxhash64("set_key"), best)
+
+
+def stray_members(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets of ``members(bucket, set_key, n_shingles, root)`` that hold several groups.
+
+    Returns their members and new centres, taken from outside each bucket's largest group.
+    Every ``turn`` and bucket picks others.
+    """
+    groups = stored(members.groupBy("bucket", "root").agg(F.count("*").alias("size")))
+    split = stored(
+        groups.groupBy("bucket")
+        .agg(F.max(F.struct("size", "root")).getField("root").alias("largest"), F.count("*").alias("groups"))
+        .filter("groups > 1")
+        .drop("groups")
     )
+    members = stored(members.join(split, "bucket"))
+    order = F.xxhash64("set_key", "bucket", F.lit(turn))
+    first = F.min_by(F.struct("set_key", "n_shingles", "root"), order)
+    return members, _centres(members.filter("root != largest"), order, first)
+
+
+def _centres(members: DataFrame, deal: Column, choice: Column) -> DataFrame:
+    """One ``choice`` from each of ``CENTRES`` shares of a bucket's members."""
+    shares = members.groupBy("bucket", F.pmod(deal, F.lit(CENTRES)).alias("share"))
+    return stored(shares.agg(choice.alias("centre")).drop("share"))
+
+
+def star_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of a bucket's members and centres from different groups.
+
+    Pairs whose sizes alone rule out the overlap are left out.
+    """
+    size, other = F.col("n_shingles"), F.col("centre.n_shingles")
     return (
         members.join(centres, "bucket")
-        .filter("set_key != centre")
-        .select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b"))
+        .filter(F.col("root") != F.col("centre.root"))
+        .filter(F.least(size, other) * 100 >= F.greatest(size, other) * percent)
+        .select(
+            F.least("set_key", "centre.set_key").alias("a"), F.greatest("set_key", "centre.set_key").alias("b")
+        )
         .distinct()
     )
 
 
+def confirmed(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sets in ``whole(set_key, shingles)`` overlap by ``percent`` or more."""
+    return (
+        pairs.join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
+        .withColumn("both", F.size(F.array_intersect("left", "right")))
+        .filter(F.col("both") * 100 >= (F.size("left") + F.size("right") - F.col("both")) * percent)
+        .select("a", "b")
+    )
+
+
 def whole_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``(set_key, shingles)`` of the documents whose ids are in ``wanted(doc_id)``."""
 
@@ -118,21 +165,23 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     sets = stored(
         prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
-    pairs = stored(candidate_pairs(sets))
-    ends = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key")))
-    wanted = stored(sets.join(ends.distinct(), "set_key", "left_semi").select("doc_id").distinct())
+    members = shared_buckets(sets)
+    wanted = stored(sets.join(members.select("set_key").distinct(), "set_key", "left_semi").select("doc_id").distinct())
     whole = stored(whole_sets(documents, wanted, width))
-    both = F.size(F.array_intersect("left", "right"))
-    links = (
-        pairs.join(whole.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(whole.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
-        .withColumn("both", both)
-        .filter(F.col("both") * 100 >= (F.size("left") + F.size("right") - F.col("both")) * percent)
-        .select("a", "b")
-    )
-    roots = stored(connected_components(links).withColumnRenamed("node", "set_key"))
+    alone = members.withColumn("root", F.col("set_key"))
+    pairs = stored(star_pairs(alone, central_members(alone), percent))
+    roots = stored(connected_components(confirmed(pairs, whole, percent)).withColumnRenamed("node", "set_key"))
+    for turn in count(1):
+        grouped = members.drop("members").join(roots, "set_key", "left")
+        strays, centres = stray_members(stored(grouped.withColumn("root", F.coalesce("root", "set_key"))), turn)
+        pairs = stored(star_pairs(strays, centres, percent))
+        links = stored(confirmed(pairs, whole, percent))
+        if links.isEmpty():
+            break
+        known = roots.select(F.col("set_key").alias("a"), F.col("root").alias("b"))
+        roots = stored(connected_components(known.unionByName(links)).withColumnRenamed("node", "set_key"))
     linked = sets.select("set_key", "doc_id").join(roots, "set_key", "left")
     linked = stored(linked.withColumn("root", F.coalesce("root", "set_key")))
     least = stored(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
