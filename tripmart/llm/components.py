@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.scratch import stored
+from tripmart.llm.scratch import stored, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeated links are harmless; links with a null end are left out. Both sides of each
     join are stored tables, so Spark can split a hub with very many links.
     """
-    edges = stored(
+    edges = written(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low"))
         .filter("a IS NOT NULL AND b IS NOT NULL AND node != low")
         .distinct()
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = stored(larger)
         least = stored(larger.groupBy("node").agg(F.min("low").alias("least")))
         smaller = larger.join(least, "node").select(F.col("low").alias("node"), F.col("least").alias("low"))
-        edges = stored(
+        edges = written(
             smaller.filter("node != low")
             .unionByName(least.withColumnRenamed("least", "low"))
             .distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.scratch import stored
+from tripmart.llm.scratch import stored, written
 from tripmart.llm.shingles import (
     band_keys,
     one_permutation_signature,
@@ -79,23 +79,24 @@ def central_members(members: DataFrame) -> DataFrame:
     return _centres(stored(members.drop("members").join(company, "set_key")), F.xxhash64("set_key"), best)
 
 
-def stray_members(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets of ``members(bucket, set_key, n_shingles, root)`` that hold several groups.
+def stray_members(sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets of ``sets(set_key, n_shingles, bands, root)`` that hold several groups.
 
     Returns their members and new centres, taken from outside each bucket's largest group.
     Every ``turn`` and bucket picks others.
     """
-    groups = stored(members.groupBy("bucket", "root").agg(F.count("*").alias("size")))
-    split = stored(
+    members = sets.select("set_key", "n_shingles", "root", F.explode("bands").alias("bucket"))
+    groups = members.groupBy("bucket", F.xxhash64("root").alias("group")).agg(F.count("*").alias("size"))
+    split = written(
         groups.groupBy("bucket")
-        .agg(F.max(F.struct("size", "root")).getField("root").alias("largest"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("size", "group")).getField("group").alias("largest"), F.count("*").alias("groups"))
         .filter("groups > 1")
         .drop("groups")
     )
-    members = stored(members.join(split, "bucket"))
+    members = written(members.join(split, "bucket"))
     order = F.xxhash64("set_key", "bucket", F.lit(turn))
     first = F.min_by(F.struct("set_key", "n_shingles", "root"), order)
-    return members, _centres(members.filter("root != largest"), order, first)
+    return members, _centres(members.filter(F.xxhash64("root") != F.col("largest")), order, first)
 
 
 def _centres(members: DataFrame, deal: Column, choice: Column) -> DataFrame:
@@ -172,16 +173,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     whole = stored(whole_sets(documents, wanted, width))
     alone = members.withColumn("root", F.col("set_key"))
     pairs = stored(star_pairs(alone, central_members(alone), percent))
-    roots = stored(connected_components(confirmed(pairs, whole, percent)).withColumnRenamed("node", "set_key"))
+    roots = written(connected_components(confirmed(pairs, whole, percent)).withColumnRenamed("node", "set_key"))
     for turn in count(1):
-        grouped = members.drop("members").join(roots, "set_key", "left")
-        strays, centres = stray_members(stored(grouped.withColumn("root", F.coalesce("root", "set_key"))), turn)
+        grouped = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        strays, centres = stray_members(written(grouped), turn)
         pairs = stored(star_pairs(strays, centres, percent))
-        links = stored(confirmed(pairs, whole, percent))
+        links = written(confirmed(pairs, whole, percent))
         if links.isEmpty():
             break
         known = roots.select(F.col("set_key").alias("a"), F.col("root").alias("b"))
-        roots = stored(connected_components(known.unionByName(links)).withColumnRenamed("node", "set_key"))
+        roots = written(connected_components(known.unionByName(links)).withColumnRenamed("node", "set_key"))
     linked = sets.select("set_key", "doc_id").join(roots, "set_key", "left")
     linked = stored(linked.withColumn("root", F.coalesce("root", "set_key")))
     least = stored(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
