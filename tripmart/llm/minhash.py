@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.scratch import stored, written
+from tripmart.llm.scratch import written
 from tripmart.llm.shingles import (
     band_keys,
     one_permutation_signature,
@@ -68,24 +68,23 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
 def shared_buckets(sets: DataFrame) -> DataFrame:
     """``(bucket, set_key, n_shingles, members)`` for each bucket with two or more ``members``."""
     members = sets.select("set_key", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = stored(members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
-    return stored(members.join(shared, "bucket"))
+    shared = written(members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"))
+    return written(members.join(shared, "bucket"))
 
 
 def central_members(members: DataFrame) -> DataFrame:
     """``(bucket, centre)``: the members of each bucket that share most buckets with others."""
-    company = stored(members.groupBy("set_key").agg(F.sum("members").alias("company")))
+    company = written(members.groupBy("set_key").agg(F.sum("members").alias("company")))
     best = F.max(F.struct("company", "set_key", "n_shingles", "root"))
-    return _centres(stored(members.drop("members").join(company, "set_key")), F.xxhash64("set_key"), best)
+    return _centres(members.drop("members").join(company, "set_key"), F.xxhash64("set_key"), best)
 
 
-def stray_members(sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets of ``sets(set_key, n_shingles, bands, root)`` that hold several groups.
+def stray_members(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets of ``members(bucket, set_key, n_shingles, root)`` that hold several groups.
 
-    Returns their members and new centres, taken from outside each bucket's largest group.
-    Every ``turn`` and bucket picks others.
+    Returns their members and new centres, taken from outside each bucket's largest group:
+    those that meet the same group in most buckets. Every ``turn`` deals the shares anew.
     """
-    members = sets.select("set_key", "n_shingles", "root", F.explode("bands").alias("bucket"))
     groups = members.groupBy("bucket", F.xxhash64("root").alias("group")).agg(F.count("*").alias("size"))
     split = written(
         groups.groupBy("bucket")
@@ -94,15 +93,17 @@ def stray_members(sets: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
         .drop("groups")
     )
     members = written(members.join(split, "bucket"))
-    order = F.xxhash64("set_key", "bucket", F.lit(turn))
-    first = F.min_by(F.struct("set_key", "n_shingles", "root"), order)
-    return members, _centres(members.filter(F.xxhash64("root") != F.col("largest")), order, first)
+    outside = members.filter(F.xxhash64("root") != F.col("largest"))
+    nearness = written(outside.groupBy("set_key", "largest").agg(F.count("*").alias("nearness")))
+    deal = F.xxhash64("set_key", "bucket", F.lit(turn))
+    nearest = F.max_by(F.struct("set_key", "n_shingles", "root"), F.struct("nearness", deal))
+    return members, _centres(outside.join(nearness, ["set_key", "largest"]), deal, nearest)
 
 
 def _centres(members: DataFrame, deal: Column, choice: Column) -> DataFrame:
     """One ``choice`` from each of ``CENTRES`` shares of a bucket's members."""
     shares = members.groupBy("bucket", F.pmod(deal, F.lit(CENTRES)).alias("share"))
-    return stored(shares.agg(choice.alias("centre")).drop("share"))
+    return written(shares.agg(choice.alias("centre")).drop("share"))
 
 
 def star_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
@@ -162,31 +163,32 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     have no shingles and no links. Rows that share a doc_id are grouped by their own
     texts. A row without doc_id has the group of its copies, or null, and is not kept.
     """
-    prints = stored(fingerprints(documents, width))
-    sets = stored(
+    prints = written(fingerprints(documents, width))
+    sets = written(
         prints.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
     members = shared_buckets(sets)
-    wanted = stored(sets.join(members.select("set_key").distinct(), "set_key", "left_semi").select("doc_id").distinct())
-    whole = stored(whole_sets(documents, wanted, width))
+    wanted = written(sets.select("set_key", "doc_id").join(members, "set_key", "left_semi").select("doc_id").distinct())
+    whole = written(whole_sets(documents, wanted, width))
     alone = members.withColumn("root", F.col("set_key"))
-    pairs = stored(star_pairs(alone, central_members(alone), percent))
-    roots = written(connected_components(confirmed(pairs, whole, percent)).withColumnRenamed("node", "set_key"))
+    tested = written(star_pairs(alone, central_members(alone), percent))
+    roots = written(connected_components(confirmed(tested, whole, percent)).withColumnRenamed("node", "set_key"))
     for turn in count(1):
-        grouped = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-        strays, centres = stray_members(written(grouped), turn)
-        pairs = stored(star_pairs(strays, centres, percent))
+        grouped = members.drop("members").join(roots, "set_key", "left")
+        strays, centres = stray_members(written(grouped.withColumn("root", F.coalesce("root", "set_key"))), turn)
+        pairs = written(star_pairs(strays, centres, percent).join(tested, ["a", "b"], "left_anti"))
         links = written(confirmed(pairs, whole, percent))
         if links.isEmpty():
             break
+        tested = tested.unionByName(pairs)
         known = roots.select(F.col("set_key").alias("a"), F.col("root").alias("b"))
         roots = written(connected_components(known.unionByName(links)).withColumnRenamed("node", "set_key"))
     linked = sets.select("set_key", "doc_id").join(roots, "set_key", "left")
-    linked = stored(linked.withColumn("root", F.coalesce("root", "set_key")))
-    least = stored(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    groups = stored(linked.join(least, "root").select("set_key", "component_id"))
+    linked = written(linked.withColumn("root", F.coalesce("root", "set_key")))
+    least = written(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    groups = written(linked.join(least, "root").select("set_key", "component_id"))
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return (
         prints.drop("bands")
