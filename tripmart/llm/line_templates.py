@@ -1,8 +1,10 @@
 """Drop lines whose template recurs across documents.
 
 Templates come from a tree of fixed depth: the number of tokens in a line, then its
-leading tokens one by one, with every token that holds a digit as a wildcard. What
-follows the deepest level is variable. Lines that end at the same leaf share a template.
+leading tokens one by one, with every field that holds a digit as a wildcard. Lines that
+end at the same leaf share a template if their remaining tokens, masked alike, are equal
+too. A line that is mostly such fields is content, not a form: it has to recur word for
+word.
 """
 
 from __future__ import annotations
@@ -12,20 +14,36 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.scratch import stored
 
-#: Leading tokens that tell templates apart.
+#: Leading tokens that lead to a leaf.
 DEPTH = 8
+#: A variable field: a run of visible ASCII characters with a digit among them.
+FIELD = r"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
+WILDCARD = "<*>"
 #: Shorter lines (headings, list numbers) recur by chance and have no template.
 LEAST_TOKENS = 4
 #: Documents that must share a template before it counts as recurring.
 LEAST_DOCUMENTS = 3
 
 
-def template(line: Column) -> Column:
-    """A key of the line's leaf in the tree; null for lines that are too short."""
-    tokens = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    leading = F.substring_index(line, " ", DEPTH)
-    fixed = F.regexp_replace(leading, r"[^ 0-9]*+[0-9][^ ]*+", "<*>")
-    return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, fixed))
+def _template(line: Column, masked: Column) -> Column:
+    fixed = F.length(F.translate(F.replace(masked, F.lit(WILDCARD), F.lit("")), " ", ""))
+    form = F.when(fixed * 2 > F.length(F.translate(line, " ", "")), masked).otherwise(line)
+    tokens = F.length(line) - F.length(F.translate(line, " ", "")) + 1
+    leading = F.substring_index(form, " ", DEPTH)
+    remaining = F.substr(form, F.length(leading) + 1)
+    return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, leading, remaining))
+
+
+def parsed_lines(text: Column) -> Column:
+    """The text's lines, each as ``(line, template)``; ``template`` is null for short lines."""
+    # Masked in a step of its own, as a lambda computes again whatever it names twice.
+    masked = F.transform(
+        F.split(text, "\n", -1),
+        lambda line: F.struct(line.alias("line"), F.regexp_replace(line, FIELD, WILDCARD).alias("masked")),
+    )
+    return F.transform(
+        masked, lambda x: F.struct(x["line"].alias("line"), _template(x["line"], x["masked"]).alias("template"))
+    )
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -38,11 +56,11 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     """
     added = ("n_lines", "n_dropped")
     documents = documents.drop(*added)
-    lines = F.split("text", "\n", -1)
+    lines = parsed_lines(F.col("text"))
     parsed = stored(
         documents.filter("doc_id IS NOT NULL").select(
             "doc_id",
-            F.explode(F.array_distinct(F.array_compact(F.transform(lines, template)))).alias("template"),
+            F.explode(F.array_distinct(F.array_compact(F.transform(lines, lambda x: x["template"])))).alias("template"),
         )
     )
     recurring = stored(
@@ -59,8 +77,9 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
     )
     kept = F.filter(
         lines,
-        lambda line: ~F.coalesce(F.array_contains("dropped_templates", template(line)), F.lit(False)),
+        lambda x: ~F.coalesce(F.array_contains("dropped_templates", x["template"]), F.lit(False)),
     )
+    kept = F.transform(kept, lambda x: x["line"])
     # Only documents that lose a line are split again.
     joined = documents.join(dropped, "doc_id", "left").withColumn(
         "kept_lines", F.when(F.col("dropped_templates").isNotNull(), kept)
