@@ -9,6 +9,8 @@ word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,30 @@ FIELD = r"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
 WILDCARD = "<*>"
 #: Shorter lines (headings, list numbers) recur by chance and have no template.
 LEAST_TOKENS = 4
-#: Documents that must share a template before it counts as recurring.
-LEAST_DOCUMENTS = 3
+#: Bytes of fixed text from which a line is too long to recur by chance.
+LONG_BYTES = 60
+#: Documents that must share a template before it counts as recurring: long lines, others.
+LEAST_DOCUMENTS = (2, 3)
 
 
 def _template(line: Column, masked: Column) -> Column:
-    fixed = F.length(F.translate(F.replace(masked, F.lit(WILDCARD), F.lit("")), " ", ""))
-    form = F.when(fixed * 2 > F.length(F.translate(line, " ", "")), masked).otherwise(line)
+    unmasked = F.replace(masked, F.lit(WILDCARD), F.lit(""))
+    is_form = F.length(F.translate(unmasked, " ", "")) * 2 > F.length(F.translate(line, " ", ""))
+    form = F.when(is_form, masked).otherwise(line)
     tokens = F.length(line) - F.length(F.translate(line, " ", "")) + 1
     leading = F.substring_index(form, " ", DEPTH)
     remaining = F.substr(form, F.length(leading) + 1)
-    return F.when(tokens >= LEAST_TOKENS, F.xxhash64(tokens, leading, remaining))
+    size = F.octet_length(F.when(is_form, unmasked).otherwise(line))
+    kind = F.when(size >= LONG_BYTES, 0).otherwise(1)
+    key = F.shiftleft(F.xxhash64(tokens, leading, remaining), 2).bitwiseOR(kind.cast("long"))
+    return F.when(tokens >= LEAST_TOKENS, key)
 
 
 def parsed_lines(text: Column) -> Column:
-    """The text's lines, each as ``(line, template)``; ``template`` is null for short lines."""
+    """The text's lines, each as ``(line, template)``; ``template`` is null for short lines.
+
+    The lowest two bits of a template are its place in ``LEAST_DOCUMENTS``.
+    """
     # Masked in a step of its own, as a lambda computes again whatever it names twice.
     masked = F.transform(
         F.split(text, "\n", -1),
@@ -46,7 +57,7 @@ def parsed_lines(text: Column) -> Column:
     )
 
 
-def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, least_documents: Sequence[int] = LEAST_DOCUMENTS) -> DataFrame:
     """``documents`` without the lines whose template recurs in ``least_documents`` or more.
 
     The document with the smallest doc_id keeps its lines, so nothing is lost to the
@@ -63,10 +74,11 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCU
             F.explode(F.array_distinct(F.array_compact(F.transform(lines, lambda x: x["template"])))).alias("template"),
         )
     )
+    enough = F.array(*map(F.lit, least_documents))[F.col("template").bitwiseAND(F.lit(3)).cast("int")]
     recurring = stored(
         parsed.groupBy("template")
         .agg(F.count("*").alias("found"), F.min("doc_id").alias("first"))
-        .filter(F.col("found") >= least_documents)
+        .filter(F.col("found") >= enough)
         .drop("found")
     )
     dropped = (
