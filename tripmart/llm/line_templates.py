@@ -21,12 +21,12 @@ DEPTH = 8
 #: A variable field: a run of visible ASCII characters with a digit among them.
 FIELD = r"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
 WILDCARD = "<*>"
-#: Shorter lines (headings, list numbers) recur by chance and have no template.
+#: The shorter a line, the more documents share it by chance: bytes of fixed text, and the
+#: documents that must then share a template before it counts as recurring.
+LEAST_BYTES = (60, 24, 12, 0)
+LEAST_DOCUMENTS = (2, 3, 10, 100)
+#: Lines of words with so many tokens count as the second kind at least.
 LEAST_TOKENS = 4
-#: Bytes of fixed text from which a line is too long to recur by chance.
-LONG_BYTES = 60
-#: Documents that must share a template before it counts as recurring: long lines, others.
-LEAST_DOCUMENTS = (2, 3)
 
 
 def _template(line: Column, masked: Column) -> Column:
@@ -37,15 +37,23 @@ def _template(line: Column, masked: Column) -> Column:
     leading = F.substring_index(form, " ", DEPTH)
     remaining = F.substr(form, F.length(leading) + 1)
     size = F.octet_length(F.when(is_form, unmasked).otherwise(line))
-    kind = F.when(size >= LONG_BYTES, 0).otherwise(1)
+    has_letters = line.rlike(r"\p{L}")
+    kind = (
+        F.when(size >= LEAST_BYTES[0], 0)
+        .when((size >= LEAST_BYTES[1]) | ((tokens >= LEAST_TOKENS) & has_letters), 1)
+        .when(size >= LEAST_BYTES[2], 2)
+        .when(has_letters, 3)
+    )
     key = F.shiftleft(F.xxhash64(tokens, leading, remaining), 2).bitwiseOR(kind.cast("long"))
-    return F.when(tokens >= LEAST_TOKENS, key)
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), key)
 
 
 def parsed_lines(text: Column) -> Column:
-    """The text's lines, each as ``(line, template)``; ``template`` is null for short lines.
+    """The text's lines, each as ``(line, template)``.
 
-    The lowest two bits of a template are its place in ``LEAST_DOCUMENTS``.
+    ``template`` is null for lines that only shape a text: blank ones, rules, brackets and
+    short numbers such as table cells. The lowest two bits of a template are its place in
+    ``LEAST_DOCUMENTS``.
     """
     # Masked in a step of its own, as a lambda computes again whatever it names twice.
     masked = F.transform(
