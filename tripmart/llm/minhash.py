@@ -4,15 +4,16 @@ One-permutation signatures with optimal densification are cut into bands; docume
 that agree on a band share a bucket. A bucket gives star-shaped candidates only: each
 member against a few centres, the members that share most buckets with others (in a
 group of edited copies, those closest to the original). Candidates are confirmed on
-whole shingle sets, so no link is wrong. Buckets that still hold several groups then get
-new stars around members outside their largest group, until that adds no link.
+whole shingle sets, so no link is wrong. In buckets that still hold several groups, every
+pair of members from different groups is then compared inside tasks, so no link between
+members of a bucket is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ BANDS = 24
 BAND_ROWS = 5
 #: Centres per bucket, each the best of its share of the members.
 CENTRES = 4
+#: Members of a bucket compared with as many others at once, and rows of one task.
+CHUNK_ROWS = 512
+TASK_ROWS = 2000
 
 
 def fingerprints(documents: DataFrame, width: int) -> DataFrame:
@@ -79,25 +83,87 @@ def central_members(members: DataFrame) -> DataFrame:
     return _centres(members.drop("members").join(company, "set_key"), F.xxhash64("set_key"), best)
 
 
-def stray_members(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets of ``members(bucket, set_key, n_shingles, root)`` that hold several groups.
+def untested_cells(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(cell, stray, set_key, group)``: what is left to compare in each bucket.
 
-    Returns their members and new centres, taken from outside each bucket's largest group:
-    those that meet the same group in most buckets. Every ``turn`` deals the shares anew.
+    Centres have met all members of their bucket. If the others are in several groups, those
+    outside the largest one are strays. A cell holds a chunk of a bucket's strays and a chunk
+    of its members, the strays among them.
     """
-    groups = members.groupBy("bucket", F.xxhash64("root").alias("group")).agg(F.count("*").alias("size"))
+    met = centres.select("bucket", F.col("centre.set_key").alias("set_key"))
+    others = written(
+        members.join(met, ["bucket", "set_key"], "left_anti").select("bucket", "set_key", F.xxhash64("root").alias("group"))
+    )
+    groups = others.groupBy("bucket", "group").agg(F.count("*").alias("size"))
     split = written(
         groups.groupBy("bucket")
-        .agg(F.max(F.struct("size", "group")).getField("group").alias("largest"), F.count("*").alias("groups"))
+        .agg(
+            F.max(F.struct("size", "group")).alias("largest"),
+            F.sum("size").alias("members"),
+            F.count("*").alias("groups"),
+        )
         .filter("groups > 1")
-        .drop("groups")
+        .select(
+            "bucket",
+            F.col("largest.group").alias("largest"),
+            F.ceil(F.col("members") / CHUNK_ROWS).alias("chunks"),
+            F.ceil((F.col("members") - F.col("largest.size")) / CHUNK_ROWS).alias("stray_chunks"),
+        )
+    )
+    placed = others.join(split, "bucket")
+
+    def dealt(rows: DataFrame, stray: bool, own: str, other: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        rows = rows.withColumn("mine", F.pmod(F.xxhash64("set_key"), own)).withColumn("theirs", every)
+        place = ("mine", "theirs") if stray else ("theirs", "mine")
+        return rows.select(F.xxhash64("bucket", *place).alias("cell"), F.lit(stray).alias("stray"), "set_key", "group")
+
+    strays = dealt(placed.filter("group != largest"), True, "stray_chunks", "chunks")
+    return written(strays.unionByName(dealt(placed, False, "chunks", "stray_chunks")))
+
+
+def _cell_links(keys: list, stray: np.ndarray, group: np.ndarray, sets: list, percent: int) -> Iterator[tuple]:
+    """Links between strays and members of one cell, one for each two groups that they join."""
+    sizes = np.array([len(s) for s in sets])
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    rows = np.flatnonzero(~stray)
+    member_ids = np.concatenate([ids[ends[r] - sizes[r] : ends[r]] for r in rows])
+    starts = np.cumsum(sizes[rows]) - sizes[rows]
+    held = np.zeros(len(ids), np.int32)
+    for x in np.flatnonzero(stray):
+        own = ids[ends[x] - sizes[x] : ends[x]]
+        held[own] = 1
+        both = np.add.reduceat(held[member_ids], starts)
+        held[own] = 0
+        close = both * 100 >= (sizes[x] + sizes[rows] - both) * percent
+        for y in rows[close & (group[rows] != group[x])]:
+            if group[y] != group[x]:
+                yield keys[x], keys[y]
+                group[group == group[y]] = group[x]
+
+
+def remaining_links(cells: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join the groups of ``cells`` wherever two members overlap enough."""
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.argsort(table["cell"].to_numpy(), kind="stable"))).combine_chunks()
+        keys = table["set_key"].to_pylist()
+        stray, group = np.array(table["stray"].to_pylist()), table["group"].to_numpy().copy()
+        sets = [s.values.to_numpy() for s in table["shingles"]]
+        edges = np.flatnonzero(np.diff(table["cell"].to_numpy())) + 1
+        links = []
+        for start, end in zip([0, *edges], [*edges, len(table)]):
+            part = slice(start, end)
+            links += _cell_links(keys[part], stray[part], group[part], sets[part], percent)
+        return pa.table([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+    tasks = max(1, -(-cells.count() // TASK_ROWS))
+    return (
+        cells.join(whole, "set_key")
+        .groupBy(F.pmod("cell", F.lit(tasks)).alias("task"))
+        .applyInArrow(compare, "a binary, b binary")
     )
-    members = written(members.join(split, "bucket"))
-    outside = members.filter(F.xxhash64("root") != F.col("largest"))
-    nearness = written(outside.groupBy("set_key", "largest").agg(F.count("*").alias("nearness")))
-    deal = F.xxhash64("set_key", "bucket", F.lit(turn))
-    nearest = F.max_by(F.struct("set_key", "n_shingles", "root"), F.struct("nearness", deal))
-    return members, _centres(outside.join(nearness, ["set_key", "largest"]), deal, nearest)
 
 
 def _centres(members: DataFrame, deal: Column, choice: Column) -> DataFrame:
@@ -173,18 +239,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     wanted = written(sets.select("set_key", "doc_id").join(members, "set_key", "left_semi").select("doc_id").distinct())
     whole = written(whole_sets(documents, wanted, width))
     alone = members.withColumn("root", F.col("set_key"))
-    tested = written(star_pairs(alone, central_members(alone), percent))
-    roots = written(connected_components(confirmed(tested, whole, percent)).withColumnRenamed("node", "set_key"))
-    for turn in count(1):
-        grouped = members.drop("members").join(roots, "set_key", "left")
-        strays, centres = stray_members(written(grouped.withColumn("root", F.coalesce("root", "set_key"))), turn)
-        pairs = written(star_pairs(strays, centres, percent).join(tested, ["a", "b"], "left_anti"))
-        links = written(confirmed(pairs, whole, percent))
-        if links.isEmpty():
-            break
-        tested = tested.unionByName(pairs)
-        known = roots.select(F.col("set_key").alias("a"), F.col("root").alias("b"))
-        roots = written(connected_components(known.unionByName(links)).withColumnRenamed("node", "set_key"))
+    centres = central_members(alone)
+    links = written(confirmed(written(star_pairs(alone, centres, percent)), whole, percent))
+    roots = written(connected_components(links).withColumnRenamed("node", "set_key"))
+    grouped = members.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    more = written(remaining_links(untested_cells(grouped, centres), whole, percent))
+    if not more.isEmpty():
+        roots = written(connected_components(links.unionByName(more)).withColumnRenamed("node", "set_key"))
     linked = sets.select("set_key", "doc_id").join(roots, "set_key", "left")
     linked = written(linked.withColumn("root", F.coalesce("root", "set_key")))
     least = written(linked.groupBy("root").agg(F.min("doc_id").alias("component_id")))
