@@ -26,7 +26,8 @@ def broadcast_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
 def encoding(ranks: bytes):
     """The encoder of a rank file's content, built once in each worker process.
 
-    It treats the strings of special tokens as ordinary text.
+    ``encode`` with ``allowed_special="all"`` gives the end-of-text string its single id,
+    ``encode_ordinary`` treats it as ordinary text.
     """
     import tiktoken
 
@@ -35,5 +36,5 @@ def encoding(ranks: bytes):
         "corpus",
         pat_str=SPLIT,
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-        special_tokens={},
+        special_tokens={"<|endoftext|>": 50256},
     )

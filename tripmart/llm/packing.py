@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -47,7 +48,7 @@ def token_pieces(
     ranks = broadcast_ranks(documents.sparkSession, ranks_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        encode = partial(encoding(ranks.value).encode, allowed_special="all")
         for batch in batches:
             out: list[list] = [[] for _ in range(6)]
             for doc_id, text, slot in zip(*(column.to_pylist() for column in batch.columns)):
