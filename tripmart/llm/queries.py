@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import (
     binary_codes,
     length_histogram,
+    lexical_search,
     line_templates,
     minhash,
     mixing,
@@ -16,9 +17,20 @@ from tripmart.llm import (
     secret_scan,
     top_products,
     toxicity,
+    url_rules,
+    whitening,
 )
 
 
+#: Hosts and paths that are blocked or, within a blocked part, allowed.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -81,3 +93,37 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_scores(
         read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     )
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits them, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).drop("url")
+
+
+def benchmark_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most words with each benchmark item, rare words first."""
+    return lexical_search.search(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 32 strongest principal components, one row per component."""
+    vector = top_products.whole_numbers(F.col("embedding"))
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform(vector, lambda x: x + 1_000_000).alias("vector")
+    )
+    placed = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")
+    return whitening.whiten(vectors, count=32).select(
+        "vec_id", "n", F.col("deviation").cast("long"), "identity_error", placed
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("found.whitened").alias("whitened"),
+        F.col("found.explained").alias("explained"),
+        "identity_error",
+    )
