@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tripmart.plans.tables import save_table, write_table
 from tripmart.sources.inputs import Inputs
 from tripmart.workspace import new_workspace
 
+log = logging.getLogger(__name__)
+
 
 def build_fact_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """First build of the fact: stored, read back, and its key tested after the write."""
@@ -55,6 +59,18 @@ def dim_payment_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar as a full-refresh table, tested to cover the fact's pickup dates.
+
+    Dates outside it are logged: they point at clock faults, or at a calendar to extend.
+    """
+    stored = _stored_dim(spark, folder, "dim_date", "date_key")
+    dates = fact(Inputs(spark, folder)).groupBy(F.col("pickup_date").alias("date_key")).count()
+    for r in dates.join(stored, "date_key", "left_anti").orderBy("date_key").limit(100).collect():
+        log.warning("dim_date lacks %s, the pickup date of %d trips", r["date_key"], r["count"])
+    return stored
+
+
 def stored_fact(spark: SparkSession, inputs: Inputs, job: str) -> DataFrame:
     """Build the fact into a fresh workspace and return it read back.
 
@@ -240,6 +256,7 @@ def busy_taxis_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
 MONEY = "DECIMAL(28, 2)"
 
 BUILD_FACT_TRIPS_SQL = FACT_SQL
+DIM_DATE_TABLE_SQL = DIM_DATE_SQL
 DIM_ZONE_TABLE_SQL = DIM_ZONE_SQL
 DIM_VENDOR_SQL = "SELECT vendor_id, vendor_name FROM vendor_codes"
 DIM_PAYMENT_TYPE_SQL = "SELECT payment_type_id, payment_type_name FROM payment_codes"

@@ -18,10 +18,16 @@ def lookups(inputs: Inputs) -> dict:
     }
 
 
-def refresh_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One refresh from the delivered bronze trips and lookups into a new warehouse folder."""
+def refresh_warehouse_job(
+    spark: SparkSession, folder: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """One refresh from the delivered bronze trips and lookups into a warehouse.
+
+    With ``location`` the warehouse lasts: the next run there loads only what is new. By
+    default it is a new folder. With ``database`` its tables can be queried by name.
+    """
     inputs = Inputs(spark, folder)
-    wh = Warehouse(f"{new_workspace(spark, 'warehouse')}/warehouse")
+    wh = Warehouse(location or f"{new_workspace(spark, 'warehouse')}/warehouse", database)
     return refresh(spark, inputs.trip_records(), lookups(inputs), wh)
 
 
@@ -103,8 +109,7 @@ def _refresh_state_sql() -> str:
       bronze_rows > 0 AS has_bronze,
       CASE WHEN zone_bad = 0 THEN 'ok' ELSE 'error' END AS zone_status,
       CASE WHEN bronze_rows = 0 OR gate_nulls > 0 THEN 'skipped'
-           WHEN fact_key_bad > 0 OR zone_bad > 0 OR vendor_bad > 0 OR payment_bad > 0 OR rate_bad > 0
-                OR date_bad > 0 OR broken_links > 0 THEN 'error'
+           WHEN fact_key_bad > 0 OR broken_links > 0 THEN 'error'
            WHEN unreconciled > 0 THEN 'warn' ELSE 'ok' END AS fact_status
       FROM s)
     """

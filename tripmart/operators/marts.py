@@ -77,6 +77,51 @@ def dropoff_zone(fact: DataFrame, dim_zone: DataFrame) -> DataFrame:
     )
 
 
+def trip_sums(fact: DataFrame) -> DataFrame:
+    """Additive sums per pickup date, hour and zone, from which the three core marts are made.
+
+    They have at most one row per zone and hour, however many trips there are, and the sums
+    of one month never change with another. Columns of ``fact`` named ``pickup_month`` stay.
+    """
+    month = ["pickup_month"] if "pickup_month" in fact.columns else []
+    return fact.groupBy(*month, "pickup_date", "pickup_hour", "pickup_dow", "pickup_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("total_amount").cast(MONEY_TYPE)).alias("revenue"),
+        F.sum(F.col("fare_amount").cast(MONEY_TYPE)).alias("fares"),
+        F.count("fare_amount").alias("fared_trips"),
+        F.count_if(F.col("payment_type_id") == CARD_PAYMENT).alias("card_trips"),
+    )
+
+
+def daily_kpis_of_sums(sums: DataFrame) -> DataFrame:
+    """``daily_kpis`` from ``trip_sums``."""
+    added = [F.sum(c).alias(c) for c in ("trips", "revenue", "fares", "fared_trips", "card_trips")]
+    return (
+        sums.groupBy(F.col("pickup_date").alias("trip_date"))
+        .agg(*added)
+        .select(
+            "trip_date",
+            "trips",
+            F.col("revenue").cast("double").alias("total_revenue"),
+            _ratio(F.col("fares"), F.col("fared_trips")).alias("avg_fare"),
+            (F.lit(100.0) * _ratio(F.col("card_trips"), F.col("trips"))).alias("pct_paid_by_card"),
+        )
+    )
+
+
+def hour_of_day_of_sums(sums: DataFrame) -> DataFrame:
+    """``hour_of_day`` from ``trip_sums``."""
+    return sums.groupBy("pickup_hour", "pickup_dow").agg(F.sum("trips").alias("trips"))
+
+
+def pickup_zone_of_sums(sums: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """``pickup_zone`` from ``trip_sums``."""
+    totals = sums.groupBy(F.col("pickup_location_id").alias("zone_id")).agg(
+        F.sum("trips").alias("trips"), F.sum("revenue").cast("double").alias("revenue")
+    )
+    return totals.join(dim_zone, "zone_id").select("zone_id", "borough", "zone_name", "trips", "revenue")
+
+
 def top_zones_by_borough(zone_mart: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` zones with most revenue in each borough; ties go to the lower zone id."""
     w = Window.partitionBy("borough").orderBy(F.col("revenue").desc(), F.col("zone_id").asc())

@@ -58,6 +58,29 @@ def accepted_values(df: DataFrame, col: str, values=ACCEPTED_PAYMENT_TYPES) -> D
     )
 
 
+def foreign_codes(child: DataFrame, columns, month: str = "pickup_month") -> DataFrame:
+    """How often each foreign key value occurs per month: ``column_name, value, rows`` and the month.
+
+    Lookups can be tested against these few rows in place of the table they come from.
+    """
+    types = {f.name: f.dataType for f in child.schema.fields}
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), value_text(F.col(c), types[c]).alias("value")) for c in columns]
+    )
+    found = child.select(month, F.explode(pairs).alias("p")).select(month, "p.*").where("value IS NOT NULL")
+    return found.groupBy(month, "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def missing_parents(codes: DataFrame, links) -> DataFrame:
+    """The ``foreign_codes`` without a parent; ``links`` maps a column to (parent, its key)."""
+    known = [
+        parent.select(F.lit(c).alias("column_name"), value_text(F.col(key), parent.schema[key].dataType).alias("value"))
+        for c, (parent, key) in links.items()
+    ]
+    tested = codes.where(F.col("column_name").isin(list(links)))
+    return tested.join(reduce(DataFrame.unionByName, known), ["column_name", "value"], "left_anti") if known else tested
+
+
 def relationships(child: DataFrame, key: str, links) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent, for several keys at once.
 

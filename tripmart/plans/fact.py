@@ -17,6 +17,8 @@ Loads:
 * **upsert**: a batch replaces stored rows with the same key and inserts the
   rest; the touched date partitions are merged into a staging folder and then
   overwritten dynamically, so the fact is never read and overwritten at once.
+* **month replacement**: a month delivered again, or for the first time in whatever
+  order, becomes the whole content of its partition, so withdrawn trips vanish.
 
 A small load log in ``_load_log`` (ignored by readers because of its leading
 underscore) records each load's mark and the fact's declared columns before
@@ -43,6 +45,7 @@ from pyspark.errors import AnalysisException
 
 from tripmart.functions.timeparts import zoneless
 from tripmart.operators.cleaning import fact_rows
+from tripmart.sources.inputs import period_filter
 
 LOG_DIR = "_load_log"
 LOG_SCHEMA = T.StructType(
@@ -222,13 +225,29 @@ class FactStore:
         months = log[-1]["months"]
         return None if months is None else json.loads(months)
 
-    def read_months(self, months) -> DataFrame:
-        """The stored fact restricted to some pickup months (partition pruning)."""
-        return (
-            self._read_partitioned()
-            .where(F.col(self.partition_col).isin(list(months)))
-            .select(*self._schema().fieldNames())
-        )
+    def month_loads(self) -> dict:
+        """Each month that was ever written -> the number of the last load that wrote it."""
+        loads: dict = {}
+        stored = None
+        for r in self._log():
+            if r["status"] != "committed":
+                continue
+            if r["months"] is None:  # an older or recovered load: it may have written any month
+                if stored is None:
+                    stored = [m[0] for m in self._read_partitioned().select(self.partition_col).distinct().collect()]
+                months = stored
+            else:
+                months = json.loads(r["months"])
+            loads.update(dict.fromkeys(months, r["seq"]))
+        return loads
+
+    def read_months(self, months, with_month: bool = False) -> DataFrame:
+        """The stored fact restricted to some pickup months (partition pruning).
+
+        ``with_month`` keeps the partition column at the end.
+        """
+        rows = self._read_partitioned().where(F.col(self.partition_col).isin(list(months)))
+        return rows.select(*self._schema().fieldNames(), *([self.partition_col] if with_month else []))
 
     def scan_mark(self):
         """The latest stored ``pickup_at``, computed from the data.
@@ -326,6 +345,9 @@ class FactStore:
         before = self._recorded_high_water()
         self._append_log(run, "append", "started", mark, columns)
         written = self._write(rows, "append")
+        if not written[0] and rows.isEmpty():
+            # An empty batch may report nothing: then no month was written and the mark stays.
+            written, self._last_months = (True, None), []
         self._append_log(
             run, "append", "committed", mark, columns, self._high_water_after(written, before), self._last_months
         )
@@ -362,14 +384,44 @@ class FactStore:
         self._append_log(run, "upsert", "started", mark, columns, staging=f"{staging}/merged")
         self._swap(run, f"{staging}/merged", mark, columns, before)
 
-    def _swap(self, run: str, merged: str, mark, columns, before=None) -> None:
-        """Replace the months in the complete folder ``merged`` by its rows; record the commit."""
+    def replace_months(self, batch: DataFrame, months, staging: str) -> None:
+        """Make ``batch`` the whole content of ``months`` (``yyyy-MM``); other months stay as stored.
+
+        A month that ``batch`` has no row for ends up empty. The rows are first written to
+        ``staging``, so a replacement that dies midway is finished by the next load.
+        """
+        self.finish_swaps()
+        columns = self._columns_after(fact_rows(batch))
+        rows = self._conform(fact_rows(batch), columns).withColumn(self.partition_col, pickup_month())
+        merged = f"{staging}/months"
+        rows.write.mode("overwrite").partitionBy(self.partition_col).parquet(merged)
+        schema = ", ".join(f"`{n}` {t}" for n, t in [*columns, (self.partition_col, "string")])
+        found = self.spark.read.schema(schema).parquet(merged).select(self.partition_col).distinct().collect()
+        strays = {r[0] for r in found} - set(months)
+        if strays:
+            raise ValueError(f"the batch has trips of other months: {sorted(strays)}; nothing was replaced")
+        run = uuid.uuid4().hex
+        self._append_log(run, "replace", "started", None, columns, months=list(months), staging=merged)
+        self._swap(run, merged, None, columns, months=list(months))
+
+    def _swap(self, run: str, merged: str, mark, columns, before=None, months=()) -> None:
+        """Replace the months in the complete folder ``merged`` by its rows; record the commit.
+
+        Those of ``months`` that it has no row for are emptied.
+        """
         names = [n for n, _ in columns] + [self.partition_col]
         schema = ", ".join(f"`{n}` {t}" for n, t in [*columns, (self.partition_col, "string")])
         staged = self.spark.read.schema(schema).parquet(merged).select(*names)
-        written = self._write(staged, "overwrite", dynamic=True)
+        filled = {r[0] for r in staged.select(self.partition_col).distinct().collect()}
+        written = (False, None)
+        if filled:
+            written = self._write(staged, "overwrite", dynamic=True)
+        for month in sorted(set(months) - filled):
+            nothing = staged.drop(self.partition_col).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_col}={month}")
         high = self._high_water_after(written, before) if before is not None else None
-        self._append_log(run, "upsert", "committed", mark, columns, high, self._last_months)
+        action = "replace" if months else "upsert"
+        self._append_log(run, action, "committed", mark, columns, high, filled | set(months))
 
     def finish_swaps(self) -> None:
         """Finish upserts that died while their months were being replaced.
@@ -378,7 +430,9 @@ class FactStore:
         """
         for r in self._unfinished():
             if r["staging"]:
-                self._swap(r["run_id"], r["staging"], _time(r["mark"]), [tuple(c) for c in json.loads(r["columns"])])
+                columns = [tuple(c) for c in json.loads(r["columns"])]
+                months = json.loads(r["months"]) if r["months"] else ()
+                self._swap(r["run_id"], r["staging"], _time(r["mark"]), columns, months=months)
 
 
 def incremental_candidates(staged: DataFrame, mark) -> DataFrame:
@@ -425,3 +479,34 @@ def load_fact(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> di
 def after_mark(clean: DataFrame, mark) -> DataFrame:
     """Clean trips strictly later than the mark; every trip when there is no mark."""
     return clean if mark is None else clean.where(F.col("pickup_at") > zoneless(mark))
+
+
+def period_of(month: str) -> tuple[int, int]:
+    """``2024-03`` as (2024, 3)."""
+    year, number = month.split("-")
+    return int(year), int(number)
+
+
+def reload_months(store: FactStore, staged: DataFrame, months, clean_fn, staging: str) -> None:
+    """Bring some bronze months into the fact as they are now, in place of what it has of them.
+
+    A valid trip's pickup lies in the month of the file that delivered it, so a bronze
+    month and a month of the fact hold the same trips.
+    """
+    wanted = period_filter([period_of(m) for m in months], "partition_year", "partition_month")
+    store.replace_months(clean_fn(staged.where(wanted)), months, staging)
+
+
+def load_new_months(store: FactStore, staged: DataFrame, clean_fn, staging: str) -> list:
+    """Load the bronze months that the fact has never loaded, in whatever order they arrive.
+
+    Unlike the high-water mark this loses no trip of a month that comes after a later one.
+    Stored rows stay as they are. Returns the months loaded.
+    """
+    store.finish_swaps()
+    period = F.format_string("%04d-%02d", "partition_year", "partition_month")
+    present = {r[0] for r in staged.select(period).distinct().collect()}
+    months = sorted(present - set(store.month_loads() if store.exists() else ()))
+    if months:
+        reload_months(store, staged, months, clean_fn, staging)
+    return months

@@ -27,6 +27,28 @@ def save_table(df: DataFrame, database: str, name: str) -> DataFrame:
     return spark.table(full)
 
 
+def publish_table(stored: DataFrame, database: str, name: str, path: str, partition: str | None = None) -> None:
+    """Let users query the Parquet files under ``path`` as ``database.name``.
+
+    The database and the table are created if missing; columns that ``stored`` has gained
+    since are added, and new partitions registered. Dropping the table leaves its files.
+    """
+    spark, full = stored.sparkSession, f"{database}.{name}"
+    fields = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(full):
+        columns = ", ".join([*fields.values(), *([f"`{partition}` string"] if partition else [])])
+        layout = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet{layout} LOCATION '{path}'")
+    else:
+        added = [text for column, text in fields.items() if column not in spark.table(full).columns]
+        if added:
+            spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(added)})")
+    if partition:
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(full)
+
+
 def publish_view(spark: SparkSession, df: DataFrame, database: str, name: str, sql_text: str | None = None):
     """Expose a plan to SQL users as a view that stores no data.
 

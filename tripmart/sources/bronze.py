@@ -124,17 +124,7 @@ def ingest_landing(
         .select("object_key", "path", "status", "year", "month")
         .collect()
     )
-    for r in decided:
-        if r["status"] != ADMITTED:
-            log.warning("skipped landing file %s: %s", r["object_key"], r["status"])
-    admitted = [r for r in decided if r["status"] == ADMITTED]
-    unreadable: set = set()
-    if admitted:
-        files = [(r["path"], r["year"], r["month"]) for r in admitted]
-        unreadable = write_admitted(spark, files, root, quarantine_dir)
-        if table is not None:
-            periods = [(y, m) for path, y, m in files if path not in unreadable]
-            register_partitions(spark, table, periods)
+    unreadable = ingest_decided(spark, decided, root, table, quarantine_dir)
     return spark.createDataFrame(
         [
             (r["object_key"], UNREADABLE if r["path"] in unreadable else r["status"], r["year"], r["month"])
@@ -144,6 +134,24 @@ def ingest_landing(
     )
 
 
+def ingest_decided(
+    spark: SparkSession, decided, root: str, table: str | None = None, quarantine_dir: str | None = None
+) -> set:
+    """Promote the admitted files among ``decided`` rows and register their months in ``table``.
+
+    Rows have ``object_key``, ``path``, ``status``, ``year`` and ``month``. Skipped files are
+    logged with their reason. Returns the paths of admitted files that can't be read.
+    """
+    for r in decided:
+        if r["status"] != ADMITTED:
+            log.warning("skipped landing file %s: %s", r["object_key"], r["status"])
+    files = [(r["path"], r["year"], r["month"]) for r in decided if r["status"] == ADMITTED]
+    unreadable = write_admitted(spark, files, root, quarantine_dir) if files else set()
+    if table is not None:
+        register_partitions(spark, table, [(y, m) for path, y, m in files if path not in unreadable])
+    return unreadable
+
+
 def _schema_or_none(spark: SparkSession, path: str):
     """A file's physical schema from its footer; None if it can't be read."""
     try:
