@@ -1,11 +1,15 @@
 """Run one job from the command line.
 
     python -m tripmart list
-    python -m tripmart JOB FOLDER [--show N] [--out PATH]
+    python -m tripmart JOB FOLDER [--show N] [--out PATH] [--location PATH] [--database NAME]
 
 FOLDER holds the raw tables. The job's result is shown (first N rows) or, with
 --out, written as Parquet to PATH. Jobs that store tables put them under the
 session's spark.checkpoint.dir, which must name shared storage on a cluster.
+
+``refresh_warehouse`` keeps its tables under --location, where its next run goes on, and
+names them in --database. It ends with an error if a step fails, and ``check_report`` if a
+test does, each after its report.
 """
 
 from __future__ import annotations
@@ -18,6 +22,9 @@ from tripmart.jobs import bronze, loads, marts, quality, refresh, silver, stream
 
 MODULES = (silver, marts, quality, bronze, loads, refresh, streams)
 
+#: Jobs whose result says what failed.
+REPORTS = ("check_report", "refresh_warehouse")
+
 
 def jobs() -> dict:
     """Every job function (name ending in ``_job``) by its name without the suffix."""
@@ -35,6 +42,8 @@ def main(argv=None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the raw tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--location", help="folder of the lasting warehouse")
+    parser.add_argument("--database", help="catalog database that names the warehouse's tables")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -44,14 +53,19 @@ def main(argv=None) -> int:
         return 0
     if args.job not in available or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; try 'list'")
+    options = {k: v for k, v in (("location", args.location), ("database", args.database)) if v}
+    if options.keys() - inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} keeps no warehouse")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tripmart-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in REPORTS and not result.where("status = 'error'").isEmpty():
+        return 1
     return 0
 
 
