@@ -1,121 +1,129 @@
-"""Drop lines whose template recurs across documents.
+"""Drop lines that recur across documents, word for word or as a form that is filled in.
 
-Templates come from a tree of fixed depth: the number of tokens in a line, then its
-leading tokens one by one, with every field that holds a digit as a wildcard. Lines that
-end at the same leaf share a template if their remaining tokens, masked alike, are equal
-too. A line that is mostly such fields is content, not a form: it has to recur word for
-word.
+A line recurs word for word once the documents that share it hold enough of its text
+together, so the shorter a line, the more documents it takes to tell it from chance.
+
+Forms are found by a tree of fixed depth: a line's number of words, then its leading words
+with every number as a wildcard. Lines at one leaf are compared word by word. A word that
+stands in the same place in many of them belongs to the form, all others are what was
+filled in. Such a line may still say something new, so a form needs many documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.scratch import stored
-
-#: Leading tokens that lead to a leaf.
-DEPTH = 8
-#: A variable field: a run of visible ASCII characters with a digit among them.
-FIELD = r"(?<![!-~])[!-/:-~]*+[0-9][!-~]*+"
-WILDCARD = "<*>"
-#: The shorter a line, the more documents share it by chance: bytes of fixed text, and the
-#: documents that must then share a template before it counts as recurring.
-LEAST_BYTES = (60, 24, 12, 0)
-LEAST_DOCUMENTS = (2, 3, 10, 100)
-#: Lines of words with so many tokens count as the second kind at least.
-LEAST_TOKENS = 4
-
-
-def _template(line: Column, masked: Column) -> Column:
-    unmasked = F.replace(masked, F.lit(WILDCARD), F.lit(""))
-    is_form = F.length(F.translate(unmasked, " ", "")) * 2 > F.length(F.translate(line, " ", ""))
-    form = F.when(is_form, masked).otherwise(line)
-    tokens = F.length(line) - F.length(F.translate(line, " ", "")) + 1
-    leading = F.substring_index(form, " ", DEPTH)
-    remaining = F.substr(form, F.length(leading) + 1)
-    size = F.octet_length(F.when(is_form, unmasked).otherwise(line))
-    has_letters = line.rlike(r"\p{L}")
-    kind = (
-        F.when(size >= LEAST_BYTES[0], 0)
-        .when((size >= LEAST_BYTES[1]) | ((tokens >= LEAST_TOKENS) & has_letters), 1)
-        .when(size >= LEAST_BYTES[2], 2)
-        .when(has_letters, 3)
-    )
-    key = F.shiftleft(F.xxhash64(tokens, leading, remaining), 2).bitwiseOR(kind.cast("long"))
-    return F.when(line.rlike(r"[\p{L}\p{N}]"), key)
+from tripmart.llm.scratch import written
+
+#: Bytes of a line that all documents with it must hold together: 75 in each of two, or the
+#: 20 of "All rights reserved." in each of eight.
+EVIDENCE = 150
+#: Lines that must agree on a word, and documents that must share a form.
+FORM_DOCUMENTS = 20
+#: Most leading words that lead to a leaf. Of short lines, half the words do.
+DEPTH = 4
+#: A word with a digit. It is only looked for where a word begins.
+NUMBER = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
+
+
+def _lines(text: str) -> Column:
+    return F.split(text, "\n", -1)
 
 
-def parsed_lines(text: Column) -> Column:
-    """The text's lines, each as ``(line, template)``.
+def _parsed(documents: DataFrame) -> DataFrame:
+    """Each document's different lines: their hash, bytes, number of words and leaf.
 
-    ``template`` is null for lines that only shape a text: blank ones, rules, brackets and
-    short numbers such as table cells. The lowest two bits of a template are its place in
-    ``LEAST_DOCUMENTS``.
+    Left out are lines without a letter, such as rules, brackets and rows of numbers, which
+    only shape a text or hold nothing but data.
     """
-    # Masked in a step of its own, as a lambda computes again whatever it names twice.
-    masked = F.transform(
-        F.split(text, "\n", -1),
-        lambda line: F.struct(line.alias("line"), F.regexp_replace(line, FIELD, WILDCARD).alias("masked")),
+    lines = documents.filter("doc_id IS NOT NULL").select("doc_id", F.explode(F.array_distinct(_lines("text"))).alias("line"))
+    words = lines.filter(F.col("line").rlike(r"\p{L}")).withColumn(
+        "words", F.length("line") - F.length(F.translate("line", " ", "")) + 1
     )
-    return F.transform(
-        masked, lambda x: F.struct(x["line"].alias("line"), _template(x["line"], x["masked"]).alias("template"))
+    leading = F.expr(f"substring_index(line, ' ', int(least({DEPTH}, (words + 1) div 2)))")
+    return words.select(
+        "doc_id",
+        "line",
+        F.xxhash64("line").alias("hash"),
+        F.octet_length("line").alias("bytes"),
+        "words",
+        F.xxhash64("words", F.regexp_replace(leading, NUMBER, "<*>")).alias("leaf"),
     )
 
 
-def drop_recurring_lines(documents: DataFrame, least_documents: Sequence[int] = LEAST_DOCUMENTS) -> DataFrame:
-    """``documents`` without the lines whose template recurs in ``least_documents`` or more.
+def _same_lines(parsed: DataFrame) -> DataFrame:
+    """``hash`` of each line that recurs word for word, and the ``first`` document with it."""
+    shared = parsed.groupBy("hash").agg(
+        F.count("*").alias("found"), F.min("doc_id").alias("first"), F.first("bytes").alias("bytes")
+    )
+    return shared.filter(f"found > 1 AND found * bytes >= {EVIDENCE}").select("hash", "first")
 
-    The document with the smallest doc_id keeps its lines, so nothing is lost to the
-    corpus. Keeps all rows and columns, and adds ``n_lines`` and ``n_dropped``. Null texts
-    stay null and empty ones empty. Rows without doc_id keep their lines. ``n_chars``,
-    where present, is counted anew.
-    """
-    added = ("n_lines", "n_dropped")
-    documents = documents.drop(*added)
-    lines = parsed_lines(F.col("text"))
-    parsed = stored(
-        documents.filter("doc_id IS NOT NULL").select(
-            "doc_id",
-            F.explode(F.array_distinct(F.array_compact(F.transform(lines, lambda x: x["template"])))).alias("template"),
+
+def _filled_forms(parsed: DataFrame) -> DataFrame:
+    """``hash`` of each line that fills in a recurring form, and the ``first`` document with it."""
+    crowded = (
+        parsed.groupBy("leaf")
+        .agg(F.count("*").alias("found"), F.min("hash").alias("least"), F.max("hash").alias("most"))
+        .filter(f"found >= {FORM_DOCUMENTS} AND least != most")
+        .select("leaf")
+    )
+    lines = written(parsed.join(crowded, "leaf").select("doc_id", "leaf", "hash", "words", "line"))
+    different = lines.groupBy("leaf", "hash", "words").agg(F.first("line").alias("line"))
+    places = written(different.select("leaf", "hash", "words", F.posexplode(F.split("line", " ", -1)).alias("place", "word")))
+    common = places.groupBy("leaf", "place", "word").count().filter(f"count >= {FORM_DOCUMENTS}").drop("count")
+    forms = (
+        places.join(common, ["leaf", "place", "word"])
+        .groupBy("leaf", "hash", "words")
+        .agg(
+            F.bit_xor(F.xxhash64("place", "word")).alias("form"),
+            F.count("*").alias("fixed"),
+            F.sum(F.octet_length("word")).alias("bytes"),
         )
+        .filter("fixed * 2 > words")
     )
-    enough = F.array(*map(F.lit, least_documents))[F.col("template").bitwiseAND(F.lit(3)).cast("int")]
-    recurring = stored(
-        parsed.groupBy("template")
-        .agg(F.count("*").alias("found"), F.min("doc_id").alias("first"))
-        .filter(F.col("found") >= enough)
-        .drop("found")
+    filled = written(lines.select("doc_id", "leaf", "hash").join(forms, ["leaf", "hash"]))
+    recurring = (
+        filled.groupBy("leaf", "form")
+        .agg(F.count_distinct("doc_id").alias("found"), F.min("doc_id").alias("first"), F.first("bytes").alias("bytes"))
+        .filter(f"found >= {FORM_DOCUMENTS} AND found * bytes >= {EVIDENCE}")
     )
+    return filled.join(recurring, ["leaf", "form"]).select("hash", "first").distinct()
+
+
+def drop_recurring_lines(documents: DataFrame) -> DataFrame:
+    """``documents`` without the lines that recur across them.
+
+    The document with the smallest doc_id keeps a recurring line, or its filling of a form.
+    Keeps all rows and columns, and adds ``n_lines`` and ``n_dropped`` in place of columns with
+    these names. Null texts stay null and empty ones empty. Rows without doc_id keep their
+    lines, and rows with the same doc_id count as one document. ``n_chars``, where present, is
+    counted anew for texts that lose a line.
+    """
+    added = ("n_lines", "n_dropped")
+    documents = documents.drop(*added)
+    parsed = written(_parsed(documents))
+    recurring = _same_lines(parsed).unionByName(_filled_forms(parsed)).groupBy("hash").agg(F.min("first").alias("first"))
     dropped = (
-        parsed.join(recurring, "template")
+        parsed.select("doc_id", "hash")
+        .join(recurring, "hash")
         .filter("doc_id != first")
-        .groupBy("doc_id")
-        .agg(F.collect_set("template").alias("dropped_templates"))
+        .groupBy(F.col("doc_id").alias("dropped_doc_id"))
+        .agg(F.collect_set("hash").alias("dropped_hashes"))
     )
-    kept = F.filter(
-        lines,
-        lambda x: ~F.coalesce(F.array_contains("dropped_templates", x["template"]), F.lit(False)),
-    )
-    kept = F.transform(kept, lambda x: x["line"])
+    own = F.struct(*documents.columns).alias("own")
+    joined = documents.select(own).join(dropped, F.col("own.doc_id") == F.col("dropped_doc_id"), "left")
     # Only documents that lose a line are split again.
-    joined = documents.join(dropped, "doc_id", "left").withColumn(
-        "kept_lines", F.when(F.col("dropped_templates").isNotNull(), kept)
-    )
-    cleaned = joined.withColumns(
-        {
-            "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long"),
-            "text": F.coalesce(F.array_join("kept_lines", "\n"), "text"),
-        }
-    ).withColumn(
-        "n_dropped",
-        F.when(F.col("kept_lines").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept_lines")).cast("long"),
-    )
+    kept = F.filter(_lines("own.text"), lambda line: ~F.array_contains("dropped_hashes", F.xxhash64(line)))
+    cleaned = joined.select("own", F.when(F.col("dropped_hashes").isNotNull(), kept).alias("kept"))
+    text = F.coalesce(F.array_join("kept", "\n"), "own.text")
+    n_lines = F.coalesce(F.regexp_count("own.text", F.lit("\n")) + 1, F.lit(0)).cast("long")
+    changed = {"text": text}
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn(
-            "n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(kind)
-        )
-    return cleaned.select(*documents.columns, *added)
+        changed["n_chars"] = F.when(F.col("kept").isNotNull(), F.length(text)).otherwise(F.col("own.n_chars")).cast(kind)
+    return cleaned.select(
+        *[changed.get(c, F.col("own")[c]).alias(c) for c in documents.columns],
+        n_lines.alias("n_lines"),
+        F.when(F.col("kept").isNull(), 0).otherwise(n_lines - F.size("kept")).cast("long").alias("n_dropped"),
+    )
