@@ -79,3 +79,18 @@ def test_approx_distinct_within_five_percent(spark, scale):
         assert g.rows == e.rows
         assert abs(g.distinct_trips - e.keys) <= 0.05 * e.keys
         assert abs(g.distinct_pairs - e.pairs) <= 0.05 * e.pairs
+
+
+def test_weekly_profiles_merge_daily_sketches(spark):
+    folder = data_dir("sf0.01")
+    trips = fact(Inputs(spark, folder)).select(
+        "pickup_date", "pickup_location_id", "dropoff_location_id", "fare_amount", "trip_duration_min"
+    ).collect()
+    got = {r.trip_date: r for r in marts.rolling_week_profile_job(spark, folder).collect()}
+    assert set(got) == {r.pickup_date for r in trips}
+    for day, g in got.items():
+        week = [r for r in trips if 0 <= (day - r.pickup_date).days < 7]
+        pairs = len({(r.pickup_location_id, r.dropoff_location_id) for r in week})
+        assert g.trips == len(week) and abs(g.zone_pairs - pairs) <= 0.05 * pairs
+        assert _rank_ok([r.fare_amount for r in week], g.fare_p50, 0.5, len(week))
+        assert _rank_ok([r.trip_duration_min for r in week], g.duration_p90, 0.9, len(week))

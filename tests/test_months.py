@@ -10,14 +10,17 @@ from tests.rows import bronze, row
 from tripmart.jobs.refresh import same_content
 from tripmart.operators import marts
 from tripmart.operators.cleaning import clean_trips
+from tripmart.operators.marts import zone_versions
 from tripmart.operators.quality import DataTestError
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.fact import FactStore, load_fact, load_new_months, reload_months
+from tripmart.plans.history import LookupHistory
 from tripmart.plans.monthly import FAILED, PASSED, KeyTests
 from tripmart.plans.refresh import MARTS, Warehouse, refresh, republish_months
 from tripmart.schemas import LOOKUP_SCHEMAS
-from tripmart.sources.bronze import create_bronze_table, read_bronze, read_bronze_table
+from tripmart.sources.bronze import create_bronze_table, promote, read_bronze, read_bronze_table
 from tripmart.streaming.landing import NOTIFICATION_SCHEMA, run_notified_ingest
+from tripmart.streaming.trips import run_dedupe_stream
 from tripmart.workspace import new_database, new_workspace
 
 
@@ -172,3 +175,35 @@ def test_a_new_notification_replaces_its_month_also_after_a_restart(spark):
     deliver(5, "02", trip(2, 6), ids=[4])  # a repeated delivery alone says nothing new
     assert ingest() == [("01", 8), ("02", 5)]
     assert read_bronze(spark, f"{work}/bronze").count() == 2
+
+
+def test_lookup_history_keeps_changes_only(spark):
+    history = LookupHistory(spark, f"{new_workspace(spark, 'test_history')}/zones", "id")
+    may, june, july = (dt.datetime(2024, m, 1) for m in (5, 6, 7))
+
+    def deliver(at, *rows):
+        return history.record(spark.createDataFrame(rows, "id int, name string"), at)
+
+    assert deliver(may, (1, "a"), (2, None), (3, "c")) == 3
+    assert deliver(june, (1, "a"), (2, None), (3, "C")) == 1 == deliver(july, (1, "a"), (3, "C"))
+    assert deliver(july, (1, "a"), (3, "C")) == 0
+    assert sorted(map(tuple, history.periods().collect())) == [
+        (1, may, None, "a"), (2, may, july, None), (3, may, june, "c"), (3, june, None, "C"),
+    ]
+    assert deliver(dt.datetime(2024, 8, 1), (1, "a"), (2, None), (3, "C")) == 1
+    trips = spark.createDataFrame([(3, june, 1.5), (3, may, 2.0), (2, july, 9.0), (7, may, 9.0)], "pickup_location_id int, pickup_at timestamp_ntz, total_amount double")
+    found = zone_versions(trips, history.periods().withColumnRenamed("id", "zone_id"))
+    assert sorted((r.zone_id, r.valid_from.month, r.trips, r.revenue) for r in found.collect()) == [
+        (1, 5, 0, 0.0), (2, 5, 0, 0.0), (2, 8, 0, 0.0), (3, 5, 1, 2.0), (3, 6, 1, 1.5),
+    ]
+
+
+def test_closed_months_leave_the_stream_state(spark):
+    work = new_workspace(spark, "test_closing")
+    kept = []
+    for month in range(1, 6):
+        promote(bronze(spark, trip(month), trip(month), trip(month, 6)), f"{work}/bronze")
+        kept.append(run_dedupe_stream(spark, f"{work}/bronze", f"{work}/out", f"{work}/checkpoint", close_after="40 days"))
+    found = spark.read.parquet(f"{work}/out")
+    assert found.count() == found.select("trip_key").distinct().count() == 10
+    assert max(kept) < 10 and kept[-1] <= kept[-2]

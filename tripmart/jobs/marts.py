@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key
 from tripmart.operators import marts
-from tripmart.operators.profiling import preview
+from tripmart.operators.profiling import daily_profile, preview, rolling_profile
 from tripmart.operators.quality import DataTestError, accepted_values
 from tripmart.plans.fact import FactStore
+from tripmart.plans.monthly import MonthlyTable
 from tripmart.plans.tables import save_table, write_table
 from tripmart.sources.inputs import Inputs
 from tripmart.workspace import new_workspace
@@ -118,6 +119,16 @@ def hour_of_week_mart_job(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_mart("agg_hour_of_day", marts.hour_of_day, f)
 
 
+def rolling_week_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day the week ending with it, from stored daily summaries of the fact."""
+    work = new_workspace(spark, "rolling_week")
+    store = FactStore(spark, f"{work}/fct_trips")
+    store.build(fact(Inputs(spark, folder)))
+    profiles = MonthlyTable(store, f"{work}/daily_profile", daily_profile)
+    profiles.update()
+    return rolling_profile(profiles.read(), days=7)
+
+
 def kpi_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five earliest days of the daily KPIs, in date order."""
     return preview(marts.daily_kpis(fact(Inputs(spark, folder))), 5, ["trip_date"])

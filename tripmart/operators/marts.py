@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.money import MONEY_TYPE, money_sum
-from tripmart.functions.timeparts import hour_start, minute_start
+from tripmart.functions.timeparts import hour_start, minute_start, zoneless
 
 CARD_PAYMENT = 1
 
@@ -478,3 +478,27 @@ def busy_taxis(fact: DataFrame) -> DataFrame:
         .groupBy("hour_start")
         .agg(F.sum("trips").alias("trips"), F.max("peak").alias("peak_trips"))
     )
+
+
+def zone_versions(fact: DataFrame, periods: DataFrame) -> DataFrame:
+    """Trips and revenue of each zone under the borough and name in force at pickup.
+
+    ``periods`` are a zone lookup's versions with ``valid_from`` and ``valid_to``. Trips that
+    no period covers are left out, and periods without trips count 0. Lookups are delivered
+    rarely, so the few times at which any zone changes cut the trips into spans; these are
+    summed per zone before the join.
+    """
+    changes = periods.select(F.explode(F.array("valid_from", "valid_to")).alias("at")).where("at IS NOT NULL")
+    times = [r["at"] for r in changes.distinct().orderBy("at").collect()]
+    at = F.lit(None).cast("timestamp_ntz")
+    for time in times:
+        at = F.when(F.col("pickup_at") >= zoneless(time), zoneless(time)).otherwise(at)
+    sums = fact.groupBy(F.col("pickup_location_id").alias("trip_zone"), at.alias("at")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast(MONEY_TYPE)).alias("revenue")
+    )
+    within = (F.col("trip_zone") == F.col("zone_id")) & (F.col("at") >= F.col("valid_from"))
+    within &= F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))
+    return periods.join(sums, within, "left").groupBy(*periods.columns).agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )

@@ -146,3 +146,51 @@ def vendor_meter_drift(staged: DataFrame) -> DataFrame:
     return staged.groupBy("vendor_id", "partition_year", "partition_month").agg(
         F.count(F.lit(1)).alias("trips"), *shares
     )
+
+
+# Sketch sizes: distinct pairs within about 1 %, quantiles within about 0.3 % of the rank.
+PAIR_SKETCH_BITS = 14
+QUANTILE_SKETCH_SIZE = 1024
+
+
+def daily_profile(fact: DataFrame) -> DataFrame:
+    """Per pickup date: trips, and sketches of the zone pairs, fares and durations.
+
+    Sketches of several days merge into that of all their trips, so these few rows answer
+    for any period without the trips. A column ``pickup_month`` stays.
+    """
+    month = ["pickup_month"] if "pickup_month" in fact.columns else []
+    return fact.groupBy(*month, "pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.hll_sketch_agg(F.xxhash64("pickup_location_id", "dropoff_location_id"), PAIR_SKETCH_BITS).alias("pairs"),
+        F.kll_sketch_agg_double("fare_amount", QUANTILE_SKETCH_SIZE).alias("fares"),
+        F.kll_sketch_agg_bigint("trip_duration_min", QUANTILE_SKETCH_SIZE).alias("durations"),
+    )
+
+
+def merged_profile(profiles: DataFrame, *period) -> DataFrame:
+    """The daily profiles of each ``period`` as one: trips, zone pairs, median fare, long durations.
+
+    ``period`` are columns to group by; without any, all days are one period.
+    """
+    merged = profiles.groupBy(*period).agg(
+        F.sum("trips").alias("trips"),
+        F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("zone_pairs"),
+        F.kll_merge_agg_double("fares").alias("fares"),
+        F.kll_merge_agg_bigint("durations").alias("durations"),
+    )
+    return merged.select(
+        *period,
+        "trips",
+        "zone_pairs",
+        F.kll_sketch_get_quantile_double("fares", F.lit(0.5)).alias("fare_p50"),
+        F.kll_sketch_get_quantile_bigint("durations", F.lit(0.9)).alias("duration_p90"),
+    )
+
+
+def rolling_profile(profiles: DataFrame, days: int = 7) -> DataFrame:
+    """``merged_profile`` of the ``days`` days that end with each date that has trips."""
+    ends = F.sequence(F.col("pickup_date"), F.date_add("pickup_date", days - 1))
+    within = profiles.withColumn("trip_date", F.explode(ends))
+    dates = profiles.select(F.col("pickup_date").alias("trip_date")).distinct()
+    return merged_profile(within.join(dates, "trip_date", "left_semi"), "trip_date")
