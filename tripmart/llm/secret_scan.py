@@ -43,31 +43,47 @@ SIGNIFICANCE = 0.001
 FALSE_DISCOVERIES = 0.01
 
 
-def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
-    """Start, end and string of each match, leftmost first, whose ``group`` has ``least`` characters.
-
-    Positions count code points; the end is exclusive. The text between matches gives them.
-    """
+def pieces(text: Column, pattern: str) -> Column:
+    """Each match in order, as its string and the number of code points since the one before."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
     between = F.split(text, pattern, -1)
-    step = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
-
-    pairs = F.zip_with(found, between, lambda m, g: F.struct(m.alias("value"), g.alias("gap")))
+    pairs = F.zip_with(found, between, lambda m, g: F.struct(m.alias("value"), F.length(g).alias("gap")))
     # The text after the last match has no match of its own.
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    placed = F.aggregate(pairs, step, add, lambda state: state["spans"])
-    if least:
-        placed = F.filter(
-            placed, lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least
-        )
-    return F.when(F.size(found) > 0, placed).otherwise(empty)
+    return F.when(F.size(found) > 0, pairs)
+
+
+def spans(found: DataFrame) -> DataFrame:
+    """``row, rank, kind, start, end, value`` of every match in the ``pieces`` columns of ``found``.
+
+    Positions count code points; the end is exclusive. A match lies behind all gaps and
+    matches of its kind before it, so running sums give the positions, in one pass however
+    many matches a text has.
+    """
+    every = None
+    for rank, kind in enumerate([name for name, *_ in KINDS] + [RANDOM]):
+        one = found.select("row", F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.posexplode(kind).alias("place", "piece"))
+        every = one if every is None else every.unionByName(one)
+    so_far = Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.length("piece.value")
+    end = F.sum(F.col("piece.gap") + length).over(so_far).cast("int")
+    placed = every.withColumn("end", end).select(
+        "row", "rank", "kind", (F.col("end") - length).alias("start"), "end", F.col("piece.value").alias("value")
+    )
+    for name, pattern, group, least in KINDS:
+        enough = F.length(F.regexp_extract("value", pattern, group)) >= least
+        placed = placed.filter((F.col("kind") != name) | enough)
+    return placed
+
+
+def apart(placed: DataFrame) -> DataFrame:
+    """``placed`` without the random tokens that touch a match of a known kind."""
+    # Of the matches that begin before a token ends, the one that reaches furthest decides.
+    is_token = F.col("kind") == RANDOM
+    turn = F.when(is_token, 2 * F.col("end") - 1).otherwise(2 * F.col("start"))
+    before = Window.partitionBy("row").orderBy(turn).rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.max(F.when(~is_token, F.col("end"))).over(before)
+    return placed.withColumn("reach", reach).filter(~is_token | F.col("reach").isNull() | (F.col("reach") <= F.col("start"))).drop("reach")
 
 
 def _tail(z: Column) -> Column:
@@ -152,43 +168,21 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     and ``n_random``. Positions count code points. A null text is empty.
     """
     text = F.coalesce("text", F.lit(""))
-    kind = "struct<start:int,rank:int,end:int,kind:string>"
-    found = documents.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        *[spans(text, pattern, group, least).alias(name) for name, pattern, group, least in KINDS],
-        spans(text, TOKEN).alias(RANDOM),
-    )
-
-    def named(column: Column, rank: int, name: str) -> Column:
-        return F.transform(
-            column,
-            lambda s: F.struct(
-                s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(name).alias("kind")
-            ),
+    patterns = [(name, pattern) for name, pattern, *_ in KINDS] + [(RANDOM, TOKEN)]
+    found = stored(
+        documents.select(
+            "doc_id",
+            F.monotonically_increasing_id().alias("row"),
+            *[pieces(text, pattern).alias(name) for name, pattern in patterns],
         )
-
-    base = F.concat(*[named(F.col(name), i, name) for i, (name, *_) in enumerate(KINDS)])
-    found = found.select(
-        "doc_id",
-        "row",
-        *[F.size(name).cast("long").alias(f"n_{name}") for name, *_ in KINDS],
-        F.array_sort(base).alias("base"),
-        RANDOM,
-    )
-    apart = F.filter(
-        RANDOM,
-        lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
-    found = stored(found.withColumn(RANDOM, apart))
-    tokens = battery(
-        found.select("row", F.explode(RANDOM).alias("span")).select("row", "span", F.col("span.value").alias("value"))
     )
+    placed = stored(apart(spans(found)))
+    tokens = battery(placed.filter(F.col("kind") == RANDOM).drop("kind", "rank"))
     # Evidence in steps of a tenth of a decade, lengths in doublings: a small table at any scale.
     evidence = F.least(F.floor(-10 * F.log10(F.greatest("ordinary", F.lit(1e-30)))), F.lit(300))
     tokens = stored(
         tokens.select(
-            "row", "span", "random", evidence.alias("evidence"), F.floor(F.log2(F.length("value"))).alias("size")
+            "row", "start", "end", "random", evidence.alias("evidence"), F.floor(F.log2(F.length("value"))).alias("size")
         )
     )
     steps = tokens.groupBy("size", "evidence").agg(
@@ -207,18 +201,23 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         tokens.filter("random")
         .join(F.broadcast(limits), "size")  # a row for each doubling of length
         .filter("evidence >= least")
-        .groupBy("row")
-        .agg(F.collect_list("span").alias("more"))
+        .select("row", "start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(RANDOM).alias("kind"))
+    )
+    base = placed.filter(F.col("kind") != RANDOM).select("row", "start", "rank", "end", "kind")
+    of_document = base.unionByName(secrets).groupBy("row").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind, _ in patterns],
+        F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind"))).alias("all"),
     )
-    joined = found.drop(RANDOM).join(secrets, "row", "left")
-    more = F.coalesce(named(F.col("more"), len(KINDS), RANDOM), F.array().cast(f"array<{kind}>"))
     listed = lambda column: F.array_join(
         F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
+    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    joined = found.select("doc_id", "row").join(of_document, "row", "left").withColumn("all", F.coalesce("all", nothing))
+    count = lambda kind: F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}")
     return joined.select(
         "doc_id",
-        *[f"n_{name}" for name, *_ in KINDS],
-        F.sha2(listed("base"), 256).alias("base_sha256"),
-        listed(F.array_sort(F.concat("base", more))).alias("spans"),
-        F.size(more).cast("long").alias("n_random"),
+        *[count(name) for name, *_ in KINDS],
+        F.sha2(listed(F.filter("all", lambda s: s["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("all")).alias("spans"),
+        count(RANDOM),
     )
