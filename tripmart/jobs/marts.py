@@ -390,12 +390,15 @@ WITH m AS (
   SELECT pickup_location_id, dropoff_location_id, CAST(date_trunc('month', pickup_date) AS DATE) AS pickup_month,
          count(*) AS trips
   FROM ({FACT_SQL}) f GROUP BY 1, 2, 3)
-SELECT a.pickup_location_id, a.dropoff_location_id, a.pickup_month, a.trips,
-       coalesce(b.trips, 0) AS previous_trips,
-       CASE WHEN coalesce(b.trips, 0) > 0 THEN 100.0 * (a.trips - b.trips) / b.trips END AS change_pct
-FROM m a LEFT JOIN m b
+SELECT coalesce(a.pickup_location_id, b.pickup_location_id) AS pickup_location_id,
+       coalesce(a.dropoff_location_id, b.dropoff_location_id) AS dropoff_location_id,
+       coalesce(a.pickup_month, CAST(b.pickup_month + INTERVAL 1 MONTH AS DATE)) AS month,
+       coalesce(a.trips, 0) AS trips, coalesce(b.trips, 0) AS previous_trips,
+       CASE WHEN b.trips > 0 THEN 100.0 * (coalesce(a.trips, 0) - b.trips) / b.trips END AS change_pct
+FROM m a FULL JOIN m b
   ON a.pickup_location_id = b.pickup_location_id AND a.dropoff_location_id = b.dropoff_location_id
  AND b.pickup_month = CAST(a.pickup_month - INTERVAL 1 MONTH AS DATE)
+WHERE coalesce(a.pickup_month, CAST(b.pickup_month + INTERVAL 1 MONTH AS DATE)) IN (SELECT pickup_month FROM m)
 """
 
 ZONE_DAILY_REVENUE_OUTLIERS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, STAGED_SQL, dims, fact, staged
-from tripmart.jobs.marts import mart_plans
+from tripmart.jobs.marts import mart_plans, stored_fact
 from tripmart.operators import quality
 from tripmart.operators.profiling import staging_not_null
 from tripmart.operators.staging import stage_zones
@@ -111,9 +111,9 @@ def check_relationships_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_mart_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each mart's summed trips against the fact's row count."""
+    """Each mart's summed trips against the row count of the fact, which is stored once for all."""
     inputs = Inputs(spark, folder)
-    f = fact(inputs)
+    f = stored_fact(spark, inputs, "reconcile_mart_counts")
     plans = mart_plans(spark, inputs, f)
     return reduce(
         DataFrame.unionByName, [quality.reconcile_counts(n, m, f) for n, m in plans.items()]

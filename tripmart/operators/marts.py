@@ -388,30 +388,30 @@ def pair_monthly_change(fact: DataFrame) -> DataFrame:
     """Per origin-destination pair and pickup month: trips, the previous month's trips and change.
 
     The previous calendar month counts 0 when the pair had no trips then; the
-    percentage change is NULL in that case. Both sides of the comparison are
-    monthly aggregates, so the self-join never sees trip-sized input.
+    percentage change is NULL in that case. A pair whose trips stop has a row with 0
+    trips for the month after its last one, unless no pair has trips in that month.
+    Each monthly count is stacked under its own month and the next, so no join is needed
+    to compare them.
     """
-    month = F.trunc("pickup_date", "month")
-    monthly = fact.groupBy("pickup_location_id", "dropoff_location_id", month.alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    previous = monthly.select(
-        "pickup_location_id",
-        "dropoff_location_id",
-        F.add_months("pickup_month", 1).alias("pickup_month"),
-        F.col("trips").alias("previous_trips"),
-    )
-    joined = monthly.join(previous, ["pickup_location_id", "dropoff_location_id", "pickup_month"], "left")
-    prev = F.coalesce(F.col("previous_trips"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "pickup_location_id",
-        "dropoff_location_id",
-        "pickup_month",
-        "trips",
-        prev.alias("previous_trips"),
-        F.when(prev > 0, F.lit(100.0) * (F.col("trips") - prev).cast("double") / prev.cast("double")).alias(
-            "change_pct"
-        ),
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    monthly = fact.groupBy(*pair, F.trunc("pickup_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("bigint")
+    stacked = monthly.select(*pair, F.col("month").alias("pickup_month"), F.col("n").alias("trips"), none.alias("before"))
+    following = monthly.select(*pair, F.add_months("month", 1), none, "n")
+    served = monthly.select(F.col("month").alias("pickup_month")).distinct()
+    trips, before = F.col("trips"), F.col("previous_trips")
+    return (
+        stacked.union(following)
+        .groupBy(*pair, "pickup_month")
+        .agg(F.sum("trips").alias("trips"), F.sum("before").alias("previous_trips"))
+        .join(served, "pickup_month", "left_semi")
+        .select(
+            *pair,
+            "pickup_month",
+            "trips",
+            "previous_trips",
+            F.when(before > 0, F.lit(100.0) * (trips - before).cast("double") / before.cast("double")).alias("change_pct"),
+        )
     )
 
 
