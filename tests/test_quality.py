@@ -91,3 +91,15 @@ def test_check_report_statuses(spark):
         ("b", 1, "error"),
         ("c", 1, "warn"),
     }
+
+
+def test_builds_differ_by_key_and_column(spark):
+    schema = "trip_key string, a int, b double"
+    nan = float("nan")
+    left = spark.createDataFrame([("same", None, nan), ("other", 1, None), ("left", None, None)], schema)
+    right = spark.createDataFrame([("same", None, nan), ("other", 2, 0.5), ("right", None, None)], schema)
+    found = sorted(map(tuple, quality.compare_builds(left, right).collect()))
+    assert found == [("left", "only_left", None), ("other", "changed", "a,b"), ("right", "only_right", None)]
+    swapped = {(r.trip_key, r.status) for r in quality.compare_builds(right, left).collect()}
+    assert swapped == {("left", "only_right"), ("other", "changed"), ("right", "only_left")}
+    assert quality.compare_builds(left, left).count() == 0

@@ -255,3 +255,27 @@ def raise_on_errors(report_rows) -> None:
     failed = [r["check_name"] for r in report_rows if r["status"] == "error"]
     if failed:
         raise DataTestError("data tests failed: " + ", ".join(failed))
+
+
+def compare_builds(left: DataFrame, right: DataFrame, key: str = "trip_key") -> DataFrame:
+    """The keys in which two builds of a table differ, with ``status`` and ``changed_columns``.
+
+    ``status`` is only_left, only_right or changed. ``changed_columns`` names the differing
+    columns in order, joined by commas, and is NULL unless the row changed. Two NULLs are
+    equal, as are two NaNs; a column that one build lacks is NULL there. Each build must
+    hold a key once.
+    """
+    columns = [c for c in left.columns if c != key] + [c for c in right.columns if c not in left.columns]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        values = [(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in columns]
+        return df.select(key, F.struct(*values).alias(name))
+
+    both = side(left, "left").join(side(right, "right"), key, "full")
+    different = [F.when(~F.col("left")[c].eqNullSafe(F.col("right")[c]), F.lit(c)) for c in columns]
+    status = (
+        F.when(F.col("right").isNull(), "only_left").when(F.col("left").isNull(), "only_right").otherwise("changed")
+    )
+    compared = both.select(key, status.alias("status"), F.concat_ws(",", *different).alias("changed_columns"))
+    changed = F.when(F.col("status") == "changed", F.col("changed_columns"))
+    return compared.where("status != 'changed' OR changed_columns != ''").withColumn("changed_columns", changed)
