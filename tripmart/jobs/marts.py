@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs.common import DIM_DATE_SQL, DIM_ZONE_SQL, FACT_SQL, dims, fact, require_key
 from tripmart.operators import marts
+from tripmart.operators.forecast import forecast_last_month, zone_hours
 from tripmart.operators.profiling import daily_profile, preview, rolling_profile
 from tripmart.operators.quality import DataTestError, accepted_values
 from tripmart.plans.fact import FactStore
@@ -261,6 +262,12 @@ def busy_taxis_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.busy_taxis(fact(Inputs(spark, folder)))
 
 
+def forecast_zone_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The last month's pickups per zone and hour, forecast from the months before it."""
+    hours = zone_hours(fact(Inputs(spark, folder)))
+    return forecast_last_month(write_table(hours, f"{new_workspace(spark, 'zone_demand')}/zone_hours"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above; see tripmart.jobs.common.
 
