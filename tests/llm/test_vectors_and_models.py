@@ -63,6 +63,22 @@ def test_near_vectors_equal_brute_force(spark, vectors, monkeypatch):
     assert binary_codes.near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width, cosine", [(3, 0.98), (64, 0.98), (64, 0.5), (600, 0.98)])
+def test_estimates_from_codes_are_unbiased(width, cosine):
+    rng = np.random.default_rng(4)
+    one, other = (binary_codes.unit_rows(rng.standard_normal((2000, width))) for _ in range(2))
+    aside = binary_codes.unit_rows(other - np.einsum("ij,ij->i", one, other)[:, None] * one)
+    units = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * aside])
+    positive = units @ binary_codes.rotations(width).T >= 0
+    factors = np.stack([np.einsum("ij,ij->i", h, units) for h in binary_codes.halves(positive * 2.0 - 1, width)], axis=1)
+    found = binary_codes.Estimates(np.packbits(positive, axis=1), factors, width)
+    a, b = np.arange(2000), np.arange(2000, 4000)
+    estimate = np.einsum("ij,ij->i", found.first[a], found.second[b])
+    assert abs(estimate.mean() - cosine) < 0.02
+    assert found.may_reach(a, b, 0.98).all() == (cosine == 0.98)
+    assert cosine == 0.98 or not found.may_reach(a, b, 0.98).any()
+
+
 def test_components_of_a_long_chain(spark):
     numbers = list(range(60))
     random.Random(1).shuffle(numbers)
