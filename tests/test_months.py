@@ -207,3 +207,16 @@ def test_closed_months_leave_the_stream_state(spark):
     found = spark.read.parquet(f"{work}/out")
     assert found.count() == found.select("trip_key").distinct().count() == 10
     assert max(kept) < 10 and kept[-1] <= kept[-2]
+
+
+def test_same_content_counts_repeats_and_tells_nulls_apart(spark):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "a bigint, b bigint, x double")
+
+    rows = [(1, None, 0.5), (None, 2, float("nan")), (1, None, 0.5)]
+    assert same_content(frame(*rows), frame(*reversed(rows)).repartition(3))
+    assert same_content(frame((1, 1, 0.0)), frame((1, 1, -0.0)))
+    assert not same_content(frame(*rows), frame(*rows[:2]))
+    assert not same_content(frame(*rows), frame(*rows[:2], rows[1]))
+    assert not same_content(frame((1, None, 0.5)), frame((None, 1, 0.5)))
+    assert same_content(frame(), frame()) and not same_content(frame(), frame((None, None, None)))

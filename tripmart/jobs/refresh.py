@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.plans.refresh import FACT, Warehouse, refresh, written_tables
 from tripmart.sources.inputs import Inputs
@@ -31,17 +32,22 @@ def refresh_warehouse_job(
     return refresh(spark, inputs.trip_records(), lookups(inputs), wh)
 
 
-def same_content(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two frames with the same columns.
+def content_sums(df: DataFrame, columns):
+    """The row count of ``df`` and the sums of two 64-bit fingerprints of its rows over ``columns``.
 
-    Each side is first reduced to (distinct row, count): repeats of one row are
-    folded by the partial aggregate, so even a row repeated a third of the table
-    never lands whole in one task, and the comparison sees each row once.
+    Equal multisets of rows have equal sums, in whatever order and files they lie. Different
+    ones agree in both sums with a chance of about 1 in 2^128.
     """
-    cols = a.columns
-    counted_a = a.groupBy(*cols).count()
-    counted_b = b.select(*cols).groupBy(*cols).count()
-    return counted_a.exceptAll(counted_b).isEmpty() and counted_b.exceptAll(counted_a).isEmpty()
+    values = [F.col(c) for c in columns]
+    # A hash passes over NULLs, so which values are NULL is part of the fingerprint.
+    nulls = [v.isNull() for v in values]
+    prints = [F.xxhash64(F.lit(seed), *values, *nulls).cast("decimal(20,0)") for seed in (1, 2)]
+    return df.agg(F.count(F.lit(1)), *[F.sum(p) for p in prints]).first()
+
+
+def same_content(a: DataFrame, b: DataFrame) -> bool:
+    """Multiset equality of two frames with the same columns, in one scan of each and no shuffle of rows."""
+    return tuple(content_sums(a, a.columns)) == tuple(content_sums(b, a.columns))
 
 
 def refresh_rerun_idempotent_job(spark: SparkSession, folder: str) -> DataFrame:
