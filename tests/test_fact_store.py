@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bronze, row
+from tests.stages import most_stages
 from tripmart.functions.keys import surrogate_key
 from tripmart.operators.cleaning import clean_trips
 from tripmart.operators.staging import stage_trips
@@ -177,3 +178,10 @@ def test_upsert_that_died_during_the_swap_is_finished(spark, monkeypatch):
     again = FactStore(spark, s.path)
     _load(again, spark, _at(0), _at(5), _at(9))
     assert sorted(r.passenger_count for r in again.read().collect()) == [1, 1, 3]
+
+
+def test_stored_trips_are_written_where_they_lie(spark):
+    first, second = _store(spark), _store(spark)
+    _load(first, spark, _at(0), _at(5))
+    assert most_stages(spark, lambda: second.build(first.read())) == 1
+    assert second.read().count() == 2

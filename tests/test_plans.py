@@ -34,9 +34,27 @@ def test_rule_predicates_reach_the_parquet_scan(spark):
 
 
 def test_dedup_shuffles_once_on_the_key_with_a_map_side_limit(spark):
+    """The one shuffle is by the pickup time, which is part of the key; the limit follows it in the same task."""
     p = plan(clean_trips(stage_trips(Inputs(spark, data_dir("sf0.001")).trip_records())))
-    assert p.count("hashpartitioning(") == 1 and "hashpartitioning(trip_key" in p
-    assert "WindowGroupLimit" in p and "Partial" in p
+    assert p.count("rangepartitioning(") == 1 and "rangepartitioning(pickup_at" in p and "hashpartitioning(" not in p
+    assert "WindowGroupLimit" in p and "Partial" not in p
+    assert sorts_only_after_the_shuffle(p)
+
+
+def sorts_only_after_the_shuffle(p: str) -> bool:
+    """Whether no task of the scan sorts the trips that it reads; the plan's tree has the scan last."""
+    tree = p.split("\n\n")[0]
+    return "rangepartitioning(pickup_at" in p and "Sort" not in tree[tree.rindex("Exchange"):]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        silver_jobs.clean_trips_job,
+    ],
+)
+def test_scan_tasks_hold_no_trips(spark, job):
+    assert sorts_only_after_the_shuffle(plan(job(spark, data_dir("sf0.001"))))
 
 
 def test_zone_mart_aggregates_before_a_broadcast_join(spark):
