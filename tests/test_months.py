@@ -15,7 +15,7 @@ from tripmart.operators.quality import DataTestError
 from tripmart.operators.staging import stage_trips
 from tripmart.plans.fact import FactStore, load_fact, load_new_months, reload_months
 from tripmart.plans.history import LookupHistory
-from tripmart.plans.monthly import FAILED, PASSED, KeyTests
+from tripmart.plans.monthly import FAILED, PASSED, KeyTests, key_faults
 from tripmart.plans.refresh import MARTS, Warehouse, refresh, republish_months
 from tripmart.schemas import LOOKUP_SCHEMAS
 from tripmart.sources.bronze import create_bronze_table, promote, read_bronze, read_bronze_table
@@ -220,3 +220,12 @@ def test_same_content_counts_repeats_and_tells_nulls_apart(spark):
     assert not same_content(frame(*rows), frame(*rows[:2], rows[1]))
     assert not same_content(frame((1, None, 0.5)), frame((None, 1, 0.5)))
     assert same_content(frame(), frame()) and not same_content(frame(), frame((None, None, None)))
+
+
+def test_key_tests_shuffle_no_key_text(spark):
+    fact = spark.createDataFrame([("2024-03", k) for k in ("a", "a", "b", None)], "pickup_month string, trip_key string")
+    faults = key_faults(fact)
+    assert [tuple(r) for r in faults.collect()] == [("2024-03", 1, 1)]
+    text = spark._jvm.PythonSQLUtils.explainString(faults._jdf.queryExecution(), "simple")
+    shuffles = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert shuffles and not any("trip_key" in line for line in shuffles)
