@@ -9,9 +9,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.stages import most_stages
 from tripmart.streaming.landing import run_ingest_stream
 from tripmart.schemas import BRONZE_COLUMNS
-from tripmart.sources.bronze import ingest_landing, read_bronze
+from tripmart.sources.bronze import ingest_landing, read_bronze, write_admitted
 from tripmart.workspace import new_workspace
 
 
@@ -111,3 +112,13 @@ def test_month_delivered_again_without_good_rows_ends_empty(spark):
 
 def _quarantined(spark, root):
     return spark.read.schema("vendorid int").parquet(f"{root}_quarantine").count()
+
+
+def test_landing_file_becomes_its_month_without_a_shuffle(spark):
+    work = new_workspace(spark, "test_no_shuffle")
+    landing, root = f"{work}/landing", f"{work}/bronze"
+    os.makedirs(_local(landing), exist_ok=True)
+    path = f"{landing}/yellow_tripdata_2024-05.parquet"
+    pq.write_table(_drifted_table([1.0, 2.0]), _local(path))
+    assert most_stages(spark, lambda: write_admitted(spark, [(path, "2024", "05")], root)) == 1
+    assert [(r.year, r.month) for r in read_bronze(spark, root).collect()] == [("2024", "05")] * 2
