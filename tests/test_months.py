@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import bronze, row
+from tripmart.jobs.loads import FactRuns, load_months_out_of_order_job
 from tripmart.jobs.refresh import same_content
 from tripmart.operators import marts
 from tripmart.operators.cleaning import clean_trips
@@ -55,6 +56,24 @@ def test_months_load_in_any_order_and_a_reload_replaces_them(spark):
         store.replace_months(clean_trips(staged(spark, trip(2))), ["2024-03"], f"{work}/6")
 
 
+def test_months_out_of_order_are_searched_for_lost_trips_once_each(spark, monkeypatch):
+    folder = new_workspace(spark, "test_months")
+    trips = [trip(month, day) for month in range(1, 7) for day in range(1, month + 1)]
+    bronze(spark, *trips, trip(1, 1), trip(3, 9, fare_amount=-1.0)).write.parquet(f"{folder}/trip_records.parquet")
+    cleaned, clean = [], FactRuns.clean
+    monkeypatch.setattr(FactRuns, "clean", lambda runs, periods: cleaned.extend(periods) or clean(runs, periods))
+    found = [tuple(r) for r in load_months_out_of_order_job(spark, folder).orderBy("run").collect()]
+    assert found == [
+        (1, "2024-02", 2, 2, 0),
+        (2, "2024-01", 2, 0, 1),
+        (3, "2024-04", 6, 4, 1),
+        (4, "2024-03", 6, 0, 4),
+        (5, "2024-06", 12, 6, 4),
+        (6, "2024-05", 12, 0, 9),
+    ]
+    assert [month for _, month in cleaned] == ["02", "01", "04", "03", "06", "05"]
+
+
 def test_a_replacement_that_died_is_finished_by_the_next_load(spark, monkeypatch):
     work = new_workspace(spark, "test_months")
     store = FactStore(spark, f"{work}/fct_trips")
