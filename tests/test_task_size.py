@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import BASE, bronze, row
 from tests.stages import most_tasks
-from tripmart.jobs import quality, silver
+from tripmart.jobs import marts, quality, silver
 from tripmart.operators import cleaning
 from tripmart.schemas import LOOKUP_SCHEMAS
 from tripmart.workspace import new_workspace
@@ -30,6 +30,7 @@ def folder(spark):
     [
         silver.clean_trips_job,
         quality.check_not_null_job,
+        marts.daily_fare_quantiles_job,
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(spark, folder, monkeypatch, job):
