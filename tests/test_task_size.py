@@ -32,6 +32,7 @@ def folder(spark):
         quality.check_not_null_job,
         marts.daily_fare_quantiles_job,
         silver.dedupe_trips_job,
+        silver.quarantine_job,
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(spark, folder, monkeypatch, job):
