@@ -33,6 +33,7 @@ def folder(spark):
         marts.daily_fare_quantiles_job,
         silver.dedupe_trips_job,
         silver.quarantine_job,
+        quality.reconcile_amounts_job,
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(spark, folder, monkeypatch, job):
