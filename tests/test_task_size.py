@@ -34,6 +34,7 @@ def folder(spark):
         silver.dedupe_trips_job,
         silver.quarantine_job,
         quality.reconcile_amounts_job,
+        silver.retention_report_job,
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(spark, folder, monkeypatch, job):
