@@ -35,6 +35,7 @@ def folder(spark):
         silver.quarantine_job,
         quality.reconcile_amounts_job,
         silver.retention_report_job,
+        marts.zone_duration_quantiles_job,
     ],
 )
 def test_more_trips_are_sorted_by_more_tasks(spark, folder, monkeypatch, job):
