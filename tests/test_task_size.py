@@ -34,6 +34,7 @@ def folder(spark):
         silver.dedupe_trips_job,
         silver.quarantine_job,
         quality.reconcile_amounts_job,
+        quality.amount_discrepancy_rate_job,
         silver.retention_report_job,
         marts.zone_duration_quantiles_job,
     ],
